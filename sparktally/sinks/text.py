@@ -14,25 +14,19 @@ def write_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_text_per_window(
     df: DataFrame,
     path: str,
-    window_start: Column,
-    window_end: Column,
+    label: Column,
     value: Column,
     shards: int | None = None,
     mode: str = "overwrite",
 ) -> None:
-    """One directory of text files per window, named by the window's date and
-    times (``window=2024-03-04T10.00-10.10``); with ``shards``, each window is
-    written as exactly that many files at most, rows spread by hash.
+    """One directory of text files per window (``window=<label>``).
+
+    With ``shards``, rows of a window are spread by a hash of the value over
+    at most that many files; without, Spark decides. Labels should carry the
+    date and no colons (for example ``2024-03-04T10.00-10.10``), so that
+    windows of different days never share a directory.
     """
-    label = F.concat_ws(
-        "-",
-        F.date_format(window_start, "yyyy-MM-dd'T'HH.mm"),
-        F.date_format(window_end, "HH.mm"),
-    )
     out = df.select(label.alias("window"), value.alias("value"))
     if shards:
-        out = out.withColumn("__shard", F.pmod(F.xxhash64("value"), F.lit(shards)))
-        out = out.repartition("window", "__shard").drop("__shard")
-    else:
-        out = out.repartition("window")
+        out = out.repartition(shards, "window", F.pmod(F.xxhash64("value"), F.lit(shards)))
     out.write.mode(mode).partitionBy("window").text(path)
