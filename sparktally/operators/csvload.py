@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparktally.functions.fields import empty_to_null, field, split_drop_trailing_empty, strict_date, strict_long
+from sparktally.operators.common import evaluate_once
 
 _SPARK_TYPES = {"text": T.StringType(), "int": T.LongType(), "date": T.DateType()}
 
@@ -110,13 +111,13 @@ def classify_lines(lines: DataFrame, spec: CsvSpec, line_col: str = "line") -> D
     )
     reason = F.when(too_many, F.lit("too_many_fields")).when(first_bad.isNotNull(), F.lit("bad_value"))
     out = flagged.select("*", kind.alias("line_kind"))
-    return out.select(
+    return evaluate_once(out.select(
         *[c for c in lines.columns],
         "line_kind",
         *spec.names,
         F.when(F.col("line_kind") == REJECTED, reason).alias("reason"),
         F.when((F.col("line_kind") == REJECTED) & ~too_many, first_bad).alias("bad_column"),
-    )
+    ))
 
 
 def load_rows(lines: DataFrame, spec: CsvSpec) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparktally.functions.fields import field, split_keep_empty, strict_int, strict_long, trim_control
 from sparktally.functions.timefmt import MINUTE_MS, format_ms, ms_to_timestamp, window_start_ms
+from sparktally.operators.common import evaluate_once
 from sparktally.operators.scan import running_sum
 
 #: Default fixed window of the hourly reports, in minutes.
@@ -31,17 +32,6 @@ MILESTONE_THRESHOLD = 5000
 # Parsing
 # --------------------------------------------------------------------------
 
-def _parsed_fields(line: Column) -> dict[str, Column]:
-    parts = split_keep_empty(line)
-    return {
-        "n_fields": F.size(parts),
-        "user": trim_control(field(parts, 0)),
-        "team": trim_control(field(parts, 1)),
-        "score_text": trim_control(field(parts, 2)),
-        "time_text": trim_control(field(parts, 3)),
-    }
-
-
 def with_event_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``user, team, score, ts_ms`` and ``reject_reason`` parsed from a raw
     game line ``user,team,score,epoch_ms[,...]``.
@@ -50,24 +40,30 @@ def with_event_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     trimmed third is a signed 32-bit integer and the trimmed fourth a signed
     64-bit integer. ``reject_reason`` is null for valid lines, otherwise
     ``missing_field``, ``bad_score`` or ``bad_time`` (checked in field order).
+    The line is split once; the fields are trimmed and converted once.
     """
-    f = _parsed_fields(F.col(line_col))
-    score = strict_int(f["score_text"])
-    ts_ms = strict_long(f["time_text"])
-    reason = (
-        F.when(f["n_fields"] < 3, F.lit("missing_field"))
-        .when(score.isNull(), F.lit("bad_score"))
-        .when(f["n_fields"] < 4, F.lit("missing_field"))
-        .when(ts_ms.isNull(), F.lit("bad_time"))
+    split = df.select("*", split_keep_empty(F.col(line_col)).alias("__parts"))
+    trimmed = split.select(
+        *df.columns,
+        F.size("__parts").alias("__n"),
+        trim_control(field(F.col("__parts"), 0)).alias("user"),
+        trim_control(field(F.col("__parts"), 1)).alias("team"),
+        trim_control(field(F.col("__parts"), 2)).alias("__score_text"),
+        trim_control(field(F.col("__parts"), 3)).alias("__time_text"),
     )
-    return df.select(
+    typed = trimmed.select(
         "*",
-        f["user"].alias("user"),
-        f["team"].alias("team"),
-        score.alias("score"),
-        ts_ms.alias("ts_ms"),
-        reason.alias("reject_reason"),
+        strict_int(F.col("__score_text")).alias("score"),
+        strict_long(F.col("__time_text")).alias("ts_ms"),
+    )
+    n = F.col("__n")
+    reason = (
+        F.when(n < 3, F.lit("missing_field"))
+        .when(F.col("score").isNull(), F.lit("bad_score"))
+        .when(n < 4, F.lit("missing_field"))
+        .when(F.col("ts_ms").isNull(), F.lit("bad_time"))
     )
+    return evaluate_once(typed.select(*df.columns, "user", "team", "score", "ts_ms", reason.alias("reject_reason")))
 
 
 def parse_game_lines(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparktally.functions.fields import field, is_signed_digits, split_drop_trailing_empty, strip_bom
 from sparktally.functions.text import json_string
+from sparktally.operators.common import evaluate_once
 from sparktally.operators.csvload import MEMBER_ACTIVITY, CsvSpec
 
 # A CSV field: quoted (only when the quote opens the field, "" escapes a
@@ -66,6 +67,7 @@ def csv_records_to_json(lines: DataFrame) -> DataFrame:
         .where((F.col("line_no") > F.col("__first_no")) & (F.length("line") > 0))
         .withColumn("fields", split_csv_fields(F.col("line")))
     )
+    recs = evaluate_once(recs.select("path", "line_no", "line", "fields", "names"))
     too_many = F.size("fields") > F.size("names")
     return recs.select(
         "path", "line_no", "line", "fields", "names",
@@ -84,25 +86,29 @@ def member_line_to_json(lines: DataFrame, spec: CsvSpec = MEMBER_ACTIVITY) -> Da
     as JSON strings exactly as written.
     """
     line = F.col("line")
-    parts = split_drop_trailing_empty(line)
-    members = []
-    bad = []
+    split = lines.select("*", split_drop_trailing_empty(line).alias("__parts"))
+    fields = split.select(
+        *lines.columns,
+        F.size("__parts").alias("__n"),
+        *[field(F.col("__parts"), i).alias(f"__f{i}") for i in range(len(spec.columns))],
+    )
+    members, bad = [], []
     for i, (name, kind) in enumerate(spec.columns):
-        raw = field(parts, i)
+        raw = F.col(f"__f{i}")
         if kind == "int":
-            num = F.when(is_signed_digits(raw), raw.try_cast("bigint"))
-            bad.append(num.isNull())
-            members.append(num.alias(name))
+            members.append(F.when(is_signed_digits(raw), raw.try_cast("bigint")).alias(name))
+            bad.append(F.col(name).isNull())
         else:
             members.append(raw.alias(name))
-    short = F.size(parts) < len(spec.columns)
+    typed = fields.select(*lines.columns, "__n", *members)
+    short = F.col("__n") < len(spec.columns)
     any_bad = F.lit(False)
     for b in bad:
         any_bad = any_bad | b
     skipped = line.contains(spec.header) | (F.length(line) == 0)
-    rejected = ~skipped & (short | any_bad)
-    return lines.select(
-        "*",
-        F.when(~skipped & ~rejected, F.to_json(F.struct(*members))).alias("value"),
-        F.when(rejected, F.when(short, F.lit("missing_field")).otherwise(F.lit("bad_value"))).alias("reason"),
-    )
+    flagged = typed.select("*", skipped.alias("__skipped"), (~skipped & (short | any_bad)).alias("__rejected"))
+    return evaluate_once(flagged.select(
+        *lines.columns,
+        F.when(~F.col("__skipped") & ~F.col("__rejected"), F.to_json(F.struct(*spec.names))).alias("value"),
+        F.when(F.col("__rejected"), F.when(short, F.lit("missing_field")).otherwise(F.lit("bad_value"))).alias("reason"),
+    ))
