@@ -176,70 +176,94 @@ def sessions(
     key: str = "user",
     chunk_minutes: float = 60,
 ) -> DataFrame:
-    """Split each key's events into sessions.
+    """Split each key's events (``ts_ms``) into sessions.
 
     A new session starts when an event comes at least one gap after the
     previous event of the key (events exactly one gap apart are separate
     sessions). A session spans ``[first, last + gap)``; ``minutes`` is its
     length in whole minutes, rounded down, so a single event gives the gap.
 
-    Returns ``<key>, session_start_ms, session_end_ms, events, minutes``.
+    Returns ``<key>, session_start_ms, session_last_ms, session_end_ms,
+    events, minutes``.
+    """
+    spans = events.select(
+        F.col(key), F.col("ts_ms").alias("first_ms"), F.col("ts_ms").alias("last_ms"), F.lit(1).cast("bigint").alias("n")
+    )
+    return merge_sessions(spans, gap_minutes, key, chunk_minutes)
+
+
+def merge_sessions(
+    spans: DataFrame,
+    gap_minutes: float = SESSION_GAP_MIN,
+    key: str = "user",
+    chunk_minutes: float = 60,
+) -> DataFrame:
+    """Merge activity spans ``<key>, first_ms, last_ms, n`` into sessions.
+
+    A span is a single event (``first = last``, ``n = 1``) or a session found
+    earlier. In ``first_ms`` order, a span starts a new session when it begins
+    at least one gap after the latest ``last_ms`` seen before it; otherwise
+    it joins the current session. Merging summaries this way gives the same
+    sessions as merging all their events, so a stream can carry open
+    sessions as single rows.
 
-    Each key's timeline is cut into chunks of ``chunk_minutes``; the previous
-    event of a chunk's first event and the running session start are carried
+    Each key's timeline is cut into chunks of ``chunk_minutes``. The latest
+    end of the earlier chunks and the running session start are carried
     over from a per-(key, chunk) summary, so a very active key is spread over
     many tasks instead of being sorted in one.
     """
     gap = int(gap_minutes * MINUTE_MS)
     chunk = int(chunk_minutes * MINUTE_MS)
-    ev = events.select(F.col(key), F.col("ts_ms")).withColumn("__chunk", F.floor(F.col("ts_ms") / chunk))
+    ev = spans.select(key, "first_ms", "last_ms", "n").withColumn("__chunk", F.floor(F.col("first_ms") / chunk))
 
-    # Latest event of every earlier chunk of the key.
-    chunk_last = ev.groupBy(key, "__chunk").agg(F.max("ts_ms").alias("__chunk_max"))
     by_chunk = Window.partitionBy(key).orderBy("__chunk")
-    chunk_prev = chunk_last.select(key, "__chunk", F.lag("__chunk_max").over(by_chunk).alias("__prev_chunk_max"))
+    before_chunk = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    chunk_last = ev.groupBy(key, "__chunk").agg(F.max("last_ms").alias("__chunk_max"))
+    chunk_prev = chunk_last.select(key, "__chunk", F.max("__chunk_max").over(before_chunk).alias("__prev_chunk_max"))
 
-    in_chunk = Window.partitionBy(key, "__chunk").orderBy("ts_ms")
+    in_chunk = Window.partitionBy(key, "__chunk").orderBy("first_ms", "last_ms")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     flagged = (
         ev.join(chunk_prev, [key, "__chunk"])
-        .withColumn("__prev", F.coalesce(F.lag("ts_ms").over(in_chunk), F.col("__prev_chunk_max")))
+        .withColumn("__prev", F.greatest(F.max("last_ms").over(before), F.col("__prev_chunk_max")))
         .withColumn(
             "__start_here",
-            F.when(F.col("__prev").isNull() | (F.col("ts_ms") - F.col("__prev") >= gap), F.col("ts_ms")),
+            F.when(F.col("__prev").isNull() | (F.col("first_ms") - F.col("__prev") >= gap), F.col("first_ms")),
         )
     )
-    # Latest session start of every earlier chunk, carried into later chunks.
     chunk_starts = flagged.groupBy(key, "__chunk").agg(F.max("__start_here").alias("__chunk_start"))
-    carry = chunk_starts.select(
-        key, "__chunk",
-        F.max("__chunk_start").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"),
-    )
+    carry = chunk_starts.select(key, "__chunk", F.max("__chunk_start").over(before_chunk).alias("__carry"))
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
     assigned = flagged.join(carry, [key, "__chunk"]).withColumn(
         "session_start_ms", F.coalesce(F.max("__start_here").over(upto), F.col("__carry"))
     )
     return (
         assigned.groupBy(key, "session_start_ms")
-        .agg(F.count(F.lit(1)).alias("events"), F.max("ts_ms").alias("__last"))
+        .agg(F.sum("n").alias("events"), F.max("last_ms").alias("session_last_ms"))
         .select(
             key,
             "session_start_ms",
-            (F.col("__last") + gap).alias("session_end_ms"),
+            "session_last_ms",
+            (F.col("session_last_ms") + gap).alias("session_end_ms"),
             "events",
-            ((F.col("__last") + gap - F.col("session_start_ms")).cast("bigint") / MINUTE_MS).cast("int").alias("minutes"),
+            ((F.col("session_last_ms") + gap - F.col("session_start_ms")) / MINUTE_MS).cast("int").alias("minutes"),
         )
     )
 
 
+def session_window_ms(session_end_ms, window_minutes: float = SESSION_WINDOW_MIN):
+    """Start of the fixed window holding ``session_end - 1 ms``."""
+    return window_start_ms(session_end_ms - 1, int(window_minutes * MINUTE_MS))
+
+
 def mean_session_length(sess: DataFrame, window_minutes: float = SESSION_WINDOW_MIN) -> DataFrame:
     """Mean session ``minutes`` per fixed window holding ``session_end - 1 ms``.
 
     A session ending exactly on a window boundary belongs to the earlier
     window. Returns ``window_ms, mean_duration``.
     """
-    size = int(window_minutes * MINUTE_MS)
     return (
-        sess.withColumn("window_ms", window_start_ms(F.col("session_end_ms") - 1, size))
+        sess.withColumn("window_ms", session_window_ms(F.col("session_end_ms"), window_minutes))
         .groupBy("window_ms")
         .agg(F.avg("minutes").alias("mean_duration"))
     )
