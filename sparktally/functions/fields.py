@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters up to U+0020 (controls and space), removed by ``trim_control``.
-_CONTROL_RUN_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_RUN_EDGES = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 # Optional sign and ASCII digits.
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 # A date written year-month-day with 4-digit year and 1 or 2 digit month and day.
-_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_YMD = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 BOM = "﻿"
 
 
@@ -25,7 +25,7 @@ def split_drop_trailing_empty(line: Column, sep: str = ",") -> Column:
     ``"a,,b,,"`` gives ``[a, "", b]`` and ``",,,"`` gives no fields.
     """
     q = _regex_quote(sep)
-    return F.split(F.regexp_replace(line, f"(?:{q})+$", ""), q, -1)
+    return F.split(F.regexp_replace(line, rf"(?:{q})+\z", ""), q, -1)
 
 
 def field(parts: Column, i: int) -> Column:

@@ -42,4 +42,4 @@ def json_string(c: Column) -> Column:
 
 def _strip_brackets(arr_json: Column) -> Column:
     # to_json(array(s)) is '["..."]'; keep what is between the brackets.
-    return F.regexp_extract(arr_json, r"^\[(.*)\]$", 1)
+    return F.substring(arr_json, F.lit(2), F.length(arr_json) - 2)

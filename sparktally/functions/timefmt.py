@@ -23,11 +23,12 @@ RANGE_PARAM_FORMAT = "%Y-%m-%d-%H-%M"
 MINUTE_MS = 60_000
 # Largest magnitude of epoch milliseconds that a Spark timestamp can hold.
 _MAX_TS_MS = 9_223_372_036_854_775
+_DAY_MS = 86_400_000
 
 
 def ms_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds to a ``TIMESTAMP``; null when out of range."""
-    return F.when(F.abs(ms) <= _MAX_TS_MS, F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_TS_MS, _MAX_TS_MS), F.timestamp_millis(ms))
 
 
 def timestamp_to_ms(ts: Column) -> Column:
@@ -40,9 +41,9 @@ def _utc_wall_clock(ms: Column) -> Column:
 
 
 def format_ms(ms: Column, zone: str = DISPLAY_ZONE, fmt: str = DISPLAY_FORMAT) -> Column:
-    """Epoch milliseconds shown as local time in ``zone``."""
+    """Epoch milliseconds shown as local time in ``zone``; null where no timestamp exists."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), _utc_wall_clock(ms))
-    return F.date_format(local, fmt)
+    return F.when(ms.between(_DAY_MS - _MAX_TS_MS, _MAX_TS_MS - _DAY_MS), F.date_format(local, fmt))
 
 
 def format_timestamp(ts: Column, zone: str = DISPLAY_ZONE, fmt: str = DISPLAY_FORMAT) -> Column:
@@ -51,8 +52,11 @@ def format_timestamp(ts: Column, zone: str = DISPLAY_ZONE, fmt: str = DISPLAY_FO
 
 
 def window_start_ms(ms: Column, size_ms: int) -> Column:
-    """Start of the epoch-aligned half-open window ``[s, s + size)`` holding ``ms``."""
-    return ms - F.pmod(ms, F.lit(size_ms))
+    """Start of the epoch-aligned half-open window ``[s, s + size)`` holding ``ms``.
+
+    Null where that start lies below the 64-bit range.
+    """
+    return F.try_subtract(ms, F.pmod(ms, F.lit(size_ms)))
 
 
 def processing_time(clock: Column | None = None, zone: str = DISPLAY_ZONE) -> Column:
@@ -82,6 +86,3 @@ def parse_zoned_minute(text: str, zone: str = DISPLAY_ZONE) -> int:
         raise ValueError(f"{text!r} does not exist in {zone} (clock change)")
     return int(instant.timestamp() * 1000)
 
-
-def duration_ms(minutes: float) -> int:
-    return int(round(minutes * MINUTE_MS))

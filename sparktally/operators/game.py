@@ -207,53 +207,49 @@ def merge_sessions(
     sessions as merging all their events, so a stream can carry open
     sessions as single rows.
 
-    Each key's timeline is cut into chunks of ``chunk_minutes``. The latest
-    end of the earlier chunks and the running session start are carried
-    over from a per-(key, chunk) summary, so a very active key is spread over
-    many tasks instead of being sorted in one.
+    Each key's timeline is cut into chunks of ``chunk_minutes`` that are split
+    into sessions on their own, so a very active key is spread over many
+    tasks. What is left of a key then, a few sessions per chunk whatever its
+    number of events, is merged in a second step.
     """
     gap = int(gap_minutes * MINUTE_MS)
     chunk = int(chunk_minutes * MINUTE_MS)
-    ev = spans.select(key, "first_ms", "last_ms", "n").withColumn("__chunk", F.floor(F.col("first_ms") / chunk))
-
-    by_chunk = Window.partitionBy(key).orderBy("__chunk")
-    before_chunk = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    chunk_last = ev.groupBy(key, "__chunk").agg(F.max("last_ms").alias("__chunk_max"))
-    chunk_prev = chunk_last.select(key, "__chunk", F.max("__chunk_max").over(before_chunk).alias("__prev_chunk_max"))
-
-    in_chunk = Window.partitionBy(key, "__chunk").orderBy("first_ms", "last_ms")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = (
-        ev.join(chunk_prev, [key, "__chunk"])
-        .withColumn("__prev", F.greatest(F.max("last_ms").over(before), F.col("__prev_chunk_max")))
-        .withColumn(
-            "__start_here",
-            F.when(F.col("__prev").isNull() | (F.col("first_ms") - F.col("__prev") >= gap), F.col("first_ms")),
-        )
+    # One row per key and time: without ties, the order within a window is fixed.
+    at_once = (
+        spans.select(key, "first_ms", "last_ms", "n", F.floor(F.col("first_ms") / chunk).alias("__chunk"))
+        .groupBy(key, "__chunk", "first_ms").agg(F.max("last_ms").alias("last_ms"), F.sum("n").alias("n"))
     )
-    chunk_starts = flagged.groupBy(key, "__chunk").agg(F.max("__start_here").alias("__chunk_start"))
-    carry = chunk_starts.select(key, "__chunk", F.max("__chunk_start").over(before_chunk).alias("__carry"))
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    assigned = flagged.join(carry, [key, "__chunk"]).withColumn(
-        "session_start_ms", F.coalesce(F.max("__start_here").over(upto), F.col("__carry"))
+    in_chunks = _join_spans(at_once, [key, "__chunk"], gap)
+    merged = _join_spans(in_chunks, [key], gap)
+    end = F.try_add("last_ms", F.lit(gap))
+    return merged.select(
+        key,
+        F.col("first_ms").alias("session_start_ms"),
+        F.col("last_ms").alias("session_last_ms"),
+        end.alias("session_end_ms"),
+        F.col("n").alias("events"),
+        F.floor(F.try_subtract(end, F.col("first_ms")) / MINUTE_MS).try_cast("int").alias("minutes"),
     )
+
+
+def _join_spans(spans: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """Spans ``first_ms, last_ms, n`` of each ``keys`` that lie less than ``gap`` apart, as one span each."""
+    ordered = Window.partitionBy(*keys).orderBy("first_ms")
+    before = F.max("last_ms").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    # A distance beyond 64 bits is null and certainly a gap.
+    apart = F.coalesce(F.try_subtract("first_ms", before) >= gap, F.lit(True))
+    starts = spans.withColumn("__start", F.when(apart, F.col("first_ms")))
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        assigned.groupBy(key, "session_start_ms")
-        .agg(F.sum("n").alias("events"), F.max("last_ms").alias("session_last_ms"))
-        .select(
-            key,
-            "session_start_ms",
-            "session_last_ms",
-            (F.col("session_last_ms") + gap).alias("session_end_ms"),
-            "events",
-            ((F.col("session_last_ms") + gap - F.col("session_start_ms")) / MINUTE_MS).cast("int").alias("minutes"),
-        )
+        starts.withColumn("__start", F.max("__start").over(upto))
+        .groupBy(*keys, "__start").agg(F.max("last_ms").alias("last_ms"), F.sum("n").alias("n"))
+        .withColumnRenamed("__start", "first_ms")
     )
 
 
 def session_window_ms(session_end_ms, window_minutes: float = SESSION_WINDOW_MIN):
     """Start of the fixed window holding ``session_end - 1 ms``."""
-    return window_start_ms(session_end_ms - 1, int(window_minutes * MINUTE_MS))
+    return window_start_ms(F.try_subtract(session_end_ms, F.lit(1)), int(window_minutes * MINUTE_MS))
 
 
 def mean_session_length(sess: DataFrame, window_minutes: float = SESSION_WINDOW_MIN) -> DataFrame:
@@ -294,7 +290,3 @@ def threshold_crossings(
     # Spark's div truncates toward zero, as the milestone rule requires.
     t = int(threshold)
     return run.where(F.expr(f"(total_score - __v) div {t} < total_score div {t}")).drop("__v")
-
-
-def window_label(window_ms: Column) -> Column:
-    return format_ms(window_ms)

@@ -10,19 +10,20 @@ from sparktally.functions.text import json_string
 from sparktally.operators.common import evaluate_once
 from sparktally.operators.csvload import MEMBER_ACTIVITY, CsvSpec
 
-# A CSV field: quoted (only when the quote opens the field, "" escapes a
-# quote, and the closing quote ends the field) or anything up to a comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# A comma and the field after it: quoted (only when the quote opens the field,
+# "" escapes a quote, and the closing quote ends the field) or anything up to
+# the next comma. Possessive, so that long fields need no deep recursion.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
 def split_csv_fields(line: Column) -> Column:
     """Fields of a CSV line, unquoting fields that start with a double quote."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(r'(?s)^".*"$'),
-            F.replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"')),
+            f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
+            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
 
@@ -76,6 +77,18 @@ def csv_records_to_json(lines: DataFrame) -> DataFrame:
     )
 
 
+def _plain_integer(text: Column) -> Column:
+    """Signed digits of any length without plus sign and leading zeros."""
+    plain = F.regexp_replace(text, r"\A(?:\+|(-))?0*([0-9]+)\z", "$1$2")
+    return F.when(plain == "-0", "0").otherwise(plain)
+
+
+def _typed_json(spec: CsvSpec) -> Column:
+    """A compact JSON object of the columns of ``spec``, all given as text."""
+    members = [F.concat(F.lit(f'"{name}":'), F.col(name) if kind == "int" else json_string(F.col(name))) for name, kind in spec.columns]
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
 def member_line_to_json(lines: DataFrame, spec: CsvSpec = MEMBER_ACTIVITY) -> DataFrame:
     """Add ``value`` (compact JSON of a member line) and ``reason``.
 
@@ -96,7 +109,7 @@ def member_line_to_json(lines: DataFrame, spec: CsvSpec = MEMBER_ACTIVITY) -> Da
     for i, (name, kind) in enumerate(spec.columns):
         raw = F.col(f"__f{i}")
         if kind == "int":
-            members.append(F.when(is_signed_digits(raw), raw.try_cast("bigint")).alias(name))
+            members.append(F.when(is_signed_digits(raw), _plain_integer(raw)).alias(name))
             bad.append(F.col(name).isNull())
         else:
             members.append(raw.alias(name))
@@ -109,6 +122,6 @@ def member_line_to_json(lines: DataFrame, spec: CsvSpec = MEMBER_ACTIVITY) -> Da
     flagged = typed.select("*", skipped.alias("__skipped"), (~skipped & (short | any_bad)).alias("__rejected"))
     return evaluate_once(flagged.select(
         *lines.columns,
-        F.when(~F.col("__skipped") & ~F.col("__rejected"), F.to_json(F.struct(*spec.names))).alias("value"),
+        F.when(~F.col("__skipped") & ~F.col("__rejected"), _typed_json(spec)).alias("value"),
         F.when(F.col("__rejected"), F.when(short, F.lit("missing_field")).otherwise(F.lit("bad_value"))).alias("reason"),
     ))

@@ -35,6 +35,24 @@ def load_member_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.load_rows(_activity(spark, tables_dir), C.MEMBER_ACTIVITY)
 
 
+def member_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One loaded row per member and day: the one that arrived last.
+
+    Of rows that share ``Member_ID`` and ``Date`` the one with the latest
+    arrival, then the greatest path and line number is taken as a whole.
+    """
+    loaded = C.classify_lines(_activity(spark, tables_dir), C.MEMBER_ACTIVITY).where(F.col("line_kind") == C.LOADED)
+    row = F.struct(*C.MEMBER_ACTIVITY.names)
+    last = loaded.dropna(subset=["Member_ID", "Date"]).groupBy("Member_ID", "Date").agg(
+        F.max_by(row, F.struct("arrived_at", "path", "line_no")).alias("row"))
+    return last.select("row.*")
+
+
+def run_member_activity_daily(spark: SparkSession, tables_dir: str, target: str) -> None:
+    """Write :func:`member_activity_daily` to ``target``, replacing its contents."""
+    write_table_overwrite(member_activity_daily(spark, tables_dir), target)
+
+
 def member_activity_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected member lines: ``path, line_no, line, reason, bad_column``."""
     return C.rejected_lines(_activity(spark, tables_dir), C.MEMBER_ACTIVITY)

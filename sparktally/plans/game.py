@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.text import labelled_row
-from sparktally.functions.timefmt import MINUTE_MS, format_ms, ms_to_timestamp, parse_zoned_minute
+from sparktally.functions.timefmt import MINUTE_MS, format_ms, ms_to_timestamp, parse_zoned_minute, window_start_ms
 from sparktally.operators import game as g
 from sparktally.sources.tables import read_line_table
 from sparktally.sinks.text import write_text
@@ -15,6 +15,8 @@ GAME_LINES = "game_lines"
 #: Default bounds of the hourly team report (local times, both exclusive).
 DEFAULT_RANGE_START = "1970-01-01-00-00"
 DEFAULT_RANGE_STOP = "2100-01-01-00-00"
+# Epoch milliseconds at which the years 1 and 10000 begin.
+_YEAR_1_MS, _YEAR_10000_MS = -62_135_596_800_000, 253_402_300_800_000
 
 
 def game_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,9 +147,51 @@ def spammy_users(
     )
 
 
-def spammer_counts(spammers: DataFrame) -> DataFrame:
-    """Number of spammer users per window (the spam counter)."""
-    return spammers.groupBy("window_start").agg(F.count(F.lit(1)).alias("spammer_users"))
+def spammer_counts(
+    spark: SparkSession, tables_dir: str, window_minutes: float = g.HOURLY_WINDOW_MIN, weight: float = g.SPAM_WEIGHT
+) -> DataFrame:
+    """Number of spammers in each window that has events: ``window_start, spammer_users``."""
+    users = g.windowed_sums(game_events(spark, tables_dir), "user", window_minutes)
+    means = users.groupBy("window_ms").agg(F.avg("total_score").alias("mean_total"))
+    flagged = F.count_if(F.col("total_score") > F.col("mean_total") * F.lit(weight))
+    return users.join(means, "window_ms").groupBy("window_ms").agg(flagged.alias("spammer_users")).select(
+        format_ms(F.col("window_ms")).alias("window_start"), "spammer_users"
+    )
+
+
+def _utc_day(ms: Column) -> Column:
+    """The UTC calendar day of epoch milliseconds; null outside the years 1 to 9999."""
+    return F.when(ms.between(_YEAR_1_MS, _YEAR_10000_MS - 1), F.date_from_unix_date(F.floor(ms / 86_400_000).cast("int")))
+
+
+def daily_top_users(
+    spark: SparkSession, tables_dir: str, k: int = 10, window_minutes: float = g.HOURLY_WINDOW_MIN, weight: float = g.SPAM_WEIGHT
+) -> DataFrame:
+    """Each UTC day's users of rank ``k`` or better: ``day, rank, user, total_score``.
+
+    Scores of windows in which a user was flagged as a spammer do not count.
+    Equal totals share a rank, so a day can have more than ``k`` rows.
+    """
+    events = game_events(spark, tables_dir).withColumn("window_ms", window_start_ms(F.col("ts_ms"), int(window_minutes * MINUTE_MS)))
+    sums = events.groupBy("window_ms", "user", _utc_day(F.col("ts_ms")).alias("day")).agg(F.sum(F.col("score").cast("bigint")).alias("total_score"))
+    spammers = g.spammy_users_from_sums(sums, weight).select("window_ms", "user")
+    # A window without a start (below the 64-bit range) lies outside all days.
+    days = sums.join(spammers, ["window_ms", "user"], "left_anti").where("day IS NOT NULL").groupBy("day", "user").agg(F.sum("total_score").alias("total_score"))
+    ranked = days.withColumn("rank", F.rank().over(Window.partitionBy("day").orderBy(F.desc("total_score"))).cast("bigint"))
+    return ranked.where(F.col("rank") <= k).select("day", "rank", "user", "total_score")
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each first day play again ``days_later`` days on:
+    ``cohort_day, days_later, cohort_users, active_users``."""
+    played = game_events(spark, tables_dir).select("user", _utc_day(F.col("ts_ms")).alias("day")).where("day IS NOT NULL").distinct()
+    first = played.groupBy("user").agg(F.min("day").alias("cohort_day"))
+    active = (
+        played.join(first, "user").groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    cohorts = active.where("days_later = 0").select("cohort_day", F.col("active_users").alias("cohort_users"))
+    return active.join(cohorts, "cohort_day").select("cohort_day", "days_later", "cohort_users", "active_users")
 
 
 def team_scores_without_spam_batch(
@@ -155,7 +199,7 @@ def team_scores_without_spam_batch(
 ) -> DataFrame:
     """Team totals per window without that window's spammers:
     ``team, total_score, window_start``."""
-    uts = g.window_user_team_sums(game_events(spark, tables_dir), window_minutes).persist()
+    uts = g.window_user_team_sums(game_events(spark, tables_dir), window_minutes)
     spammers = g.spammy_users_from_sums(uts, weight)
     return g.team_sums_without_spam(uts, spammers).select(
         "team", "total_score", format_ms(F.col("window_ms")).alias("window_start")
@@ -176,6 +220,13 @@ def user_sessions(
     )
 
 
+def session_length_histogram(spark: SparkSession, tables_dir: str, gap_minutes: float = g.SESSION_GAP_MIN) -> DataFrame:
+    """Sessions by UTC day of their end and length in minutes: ``day, minutes, sessions``."""
+    s = g.sessions(game_events(spark, tables_dir), gap_minutes)
+    day = _utc_day(F.try_subtract("session_end_ms", F.lit(1)))
+    return s.groupBy(day.alias("day"), "minutes").agg(F.count(F.lit(1)).alias("sessions")).where("day IS NOT NULL")
+
+
 def mean_session_length_batch(
     spark: SparkSession,
     tables_dir: str,

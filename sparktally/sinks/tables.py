@@ -20,11 +20,8 @@ def _is_path(target: str) -> bool:
 
 def table_exists(spark: SparkSession, target: str) -> bool:
     if _is_path(target):
-        try:
-            spark.read.parquet(target).schema
-            return True
-        except Exception:
-            return False
+        path = spark._jvm.org.apache.hadoop.fs.Path(target)
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
     return spark.catalog.tableExists(target)
 
 
@@ -64,7 +61,10 @@ def write_table_checked(spark: SparkSession, df: DataFrame, target: str, schema:
         namespace = target.rsplit(".", 1)[0]
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     if table_exists(spark, target):
-        have = _shape(read_target(spark, target).schema)
+        try:
+            have = _shape(read_target(spark, target).schema)
+        except Exception as e:
+            raise SchemaMismatch(f"{target} exists but is no Parquet table") from e
         want = _shape(schema)
         if have != want:
             raise SchemaMismatch(f"{target} has schema {have}, expected {want}")

@@ -16,6 +16,10 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
+#: For ``maxFileAge``: also take files that land with an old modification time.
+ANY_AGE = "36500d"
+
+
 def read_text_lines(spark: SparkSession, glob: str) -> DataFrame:
     """One row per line of the files matching ``glob``: ``path, line``.
 
@@ -42,7 +46,7 @@ def watch_text_files(spark: SparkSession, folder: str, files_per_trigger: int |
     ``trigger(processingTime="10 seconds")`` to poll every 10 s); the
     checkpoint remembers which files were read, so none is read twice.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.load(folder).select(
@@ -55,7 +59,7 @@ def watch_line_files(
 ) -> DataFrame:
     """Stream new line-table Parquet files (``path, line_no, line, ...``)
     landing in ``folder``; every file's rows arrive in one micro-batch."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)

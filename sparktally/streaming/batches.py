@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,7 +49,9 @@ class StatefulBatches:
         """The newest committed batch before ``batch_id`` and its clock."""
         try:
             clocks = spark.read.parquet(self._dir("clock"))
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None, None
         row = clocks.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
         if not row:
@@ -60,7 +63,9 @@ class StatefulBatches:
             return spark.createDataFrame([], schema)
         try:
             return spark.read.schema(schema).parquet(f"{self._dir(name)}/batch_id={batch_id}")
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], schema)
 
     def write_state(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:

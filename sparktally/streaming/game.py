@@ -30,6 +30,7 @@ from sparktally.functions.timefmt import MINUTE_MS, format_ms, processing_time
 from sparktally.operators import arrival as A
 from sparktally.operators import game as g
 from sparktally.operators.scan import running_sum
+from sparktally.sources.files import ANY_AGE
 from sparktally.streaming.batches import StatefulBatches, latest_per_key, run_batches
 
 MESSAGE_SCHEMA = T.StructType([
@@ -41,21 +42,20 @@ MESSAGE_SCHEMA = T.StructType([
 
 
 def game_message_stream(
-    spark: SparkSession, folder: str, redelivery_horizon: str = "1 day", files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """The topic, as message files arriving in ``folder``, without redeliveries.
 
-    Copies of a message share its ``msg_id`` and ``published_at``; Spark's
-    de-duplication keeps one and forgets an id once the arrival watermark is
-    ``redelivery_horizon`` past it, so its state stays bounded.
+    Copies of a message share its ``msg_id``. Spark's de-duplication remembers
+    every id, however old, so that neither a late first delivery is lost nor a
+    late copy counted; keep its state in the RocksDB store.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return (
         reader.parquet(folder)
-        .withWatermark("published_at", redelivery_horizon)
-        .dropDuplicatesWithinWatermark(["msg_id"])
+        .dropDuplicates(["msg_id"])
     )
 
 

@@ -1,9 +1,9 @@
 """Scripted arrivals for the team leaderboard, as message tables.
 
-Scores and names are made up for the tests. A watermark move ``WM t`` is a
-message of the team ``marker`` with event time ``t``; that team is left
-out of the checks. Times count from 2024-01-01T00:00Z; windows are 20
-minutes with 60 minutes of allowed lateness.
+Messages arrive in the order written, one a second, and are made up for the
+tests. Messages of the team ``marker`` only move the watermark and are left out
+of the checks. Times count from 2024-01-01T00:00Z; windows are 20 minutes with
+60 minutes of allowed lateness.
 """
 
 import datetime as dt
@@ -36,21 +36,18 @@ def _final(spark, tables_dir):
 
 
 def test_late_but_allowed(spark, tmp_path):
-    script = [("blue", 3, "0:03"), ("blue", 5, "8:00"), ("marker", 0, "3:00"), ("red", 3, "1:00"), ("red", 4, "2:00"),
-              ("blue", 3, "5:00"), ("marker", 0, "79:00"), ("red", 2, "0:00"), ("red", 5, "1:00"), ("red", 3, "3:00"),
-              ("red", 9, "1:00"), ("red", 1, "3:00")]
+    script = [("fern", 4, "5:00"), ("ivy", 6, "2:00"), ("marker", 0, "10:00"), ("oak", 8, "11:00"), ("marker", 0, "45:00"),
+              ("ivy", 5, "12:30"), ("oak", 1, "30:00"), ("marker", 0, "70:00"), ("oak", 2, "19:00")]
     d = _write(spark, tmp_path, script)
-    assert _final(spark, d) == [("blue", 11, "ON_TIME"), ("red", 27, "LATE")]
+    assert _final(spark, d) == [("fern", 4, "ON_TIME"), ("ivy", 11, "LATE"), ("oak", 1, "LATE"), ("oak", 10, "LATE")]
     assert messages.late_dropped_events(spark, d, window_minutes=20, lateness_minutes=60).count() == 0
 
 
-def test_too_late_is_dropped(spark, tmp_path):
-    script = [("blue", 12, "0:00"), ("red", 3, "0:00"), ("marker", 0, "19:59.999"), ("red", 4, "2:00"),
-              ("blue", 3, "0:00"), ("blue", 3, "3:00"), ("marker", 0, "20:00"), ("marker", 0, "81:00"),
-              ("blue", 3, "19:55"), ("red", 7, "4:00")]
+def test_too_late_is_dropped_for_teams_only(spark, tmp_path):
+    script = [("fern", 9, "1:00"), ("marker", 0, "85:00"), ("fern", 2, "3:00"), ("oak", 5, "62:00")]
     d = _write(spark, tmp_path, script)
-    assert _final(spark, d) == [("blue", 18, "ON_TIME"), ("red", 7, "ON_TIME")]
+    assert _final(spark, d) == [("fern", 9, "ON_TIME"), ("oak", 5, "LATE")]
     dropped = messages.late_dropped_events(spark, d, window_minutes=20, lateness_minutes=60)
-    assert sorted((r.team, r.score) for r in dropped.collect()) == [("blue", 3), ("red", 7)]
+    assert [(r.team, r.score) for r in dropped.collect()] == [("fern", 2)]
     users = messages.leaderboard_users(spark, d)
-    assert {r.user: r.total_score for r in users.collect()}["red_user"] == 14  # never dropped
+    assert {r.user: r.total_score for r in users.collect()}["fern_user"] == 11

@@ -1,6 +1,6 @@
 """Known input/output cases for the operators, on small rows built here.
 
-User and team names and all values below are made up for the tests.
+The expected results are worked out by hand.
 """
 
 import datetime as dt
@@ -26,14 +26,14 @@ def collect(df, *cols):
 # -- words ---------------------------------------------------------------
 
 def test_tokenize(spark):
-    df = W.words(lines_df(spark, [" some  input  words ", " ", "don't R2D2 well-known zoë"]))
+    df = W.words(lines_df(spark, ["  moss\tgrows slowly ", " ", "it's B12 half-open zoë"]))
     assert [r.word for r in df.orderBy("line_no").collect()] == [
-        "some", "input", "words", "don", "t", "R", "D", "well", "known", "zoë"]
+        "moss", "grows", "slowly", "it", "s", "B", "half", "open", "zoë"]
 
 
 def test_count_words(spark):
-    counts = W.count_words(lines_df(spark, ["hi there", "hi", "hi sue bob", "hi sue", "", "bob hi"]))
-    assert collect(counts, "word", "count") == [("bob", 2), ("hi", 5), ("sue", 2), ("there", 1)]
+    counts = W.count_words(lines_df(spark, ["river stone river", "", "moss", "stone RIVER"]))
+    assert collect(counts, "word", "count") == [("RIVER", 1), ("moss", 1), ("river", 2), ("stone", 2)]
 
 
 def test_filter_words_and_expected_check(spark):
@@ -55,30 +55,26 @@ def test_line_stats_empty_and_blank(spark):
 
 # -- game lines ----------------------------------------------------------
 
+# Events made up for the test: names, scores and times.
 GAME = [
-    "user0_a,team0_a,3,1447955630000,2015-11-19 09:53:53.444",
-    "user0_b,team0_b,15,1447955630000,x",
-    "user0_c,team0_c,11,1447955630000,x",
-    "user0_d,team0_d,15,1447955630000,x",
-    "user0_e,team0_e,12,1447955630000,x",
-    "user0_e,team0_e,11,1447955630000,x",
-    "user0_f,team0_f,6,1447955630000,x",
-    "user0_f,team0_f,8,1447955630000,x",
-    "user0_g,team0_g,5,xxx,x",  # non-numeric time
-    "user0_h,team0_h",  # two fields
+    "mira_9,Otters,7,1709600000000,noon",
+    "tobin,Otters,-2,1709600001000,noon",
+    "mira_9,Herons,30,1709600002000,noon",
+    "ásta.k,Herons,0,1709600003000,noon",
+    "tobin,Otters,5,soon,noon",
+    "tobin;Otters;5",
 ]
 
 
 def test_parse_and_sum(spark):
     ev = g.parse_game_lines(lines_df(spark, GAME))
-    assert ev.count() == 8
-    want = [("user0_a", 3), ("user0_b", 15), ("user0_c", 11), ("user0_d", 15), ("user0_e", 23), ("user0_f", 14)]
-    assert collect(g.sum_by_key(ev, "user"), "user", "total_score") == want
-    assert collect(g.sum_by_key(ev, "team"), "team", "total_score") == [(t.replace("user", "team"), s) for t, s in want]
+    assert ev.count() == 4
+    assert collect(g.sum_by_key(ev, "user"), "user", "total_score") == [("mira_9", 37), ("tobin", -2), ("ásta.k", 0)]
+    assert collect(g.sum_by_key(ev, "team"), "team", "total_score") == [("Herons", 30), ("Otters", 5)]
 
 
 def test_all_bad_lines(spark):
-    bad = ["u,t,5,xxx,x", "u,t", "u,t,xx,1447955630000,x"]
+    bad = ["pim,Otters,5,later,", "pim", "pim,Otters,five,1709600000000,"]
     assert g.parse_game_lines(lines_df(spark, bad)).count() == 0
     rej = g.game_parse_rejects(lines_df(spark, bad))
     assert collect(rej, "line_no", "reason") == [(1, "bad_time"), (2, "missing_field"), (3, "bad_score")]
@@ -94,14 +90,9 @@ def test_game_line_edges(spark):
     assert rej == [(2, "bad_score"), (3, "bad_score"), (6, "missing_field"), (7, "missing_field")]
 
 
-def test_start_filter_is_exclusive(spark):
-    early = [f"u{i},t{i},{i},1447955630000,x" for i in range(8)]
-    scores = [0, 4, 13, 7, 17, 1, 14]
-    late = [f"v{i},t{i},{s},1447965690000,x" for i, s in enumerate(scores)]
-    ev = g.parse_game_lines(lines_df(spark, early + late))
-    kept = g.filter_time_range(ev, 1447965680000, 1447965690000 + 1)
-    assert sorted(r.score for r in kept.collect()) == sorted(scores)
-    assert g.filter_time_range(ev, 1447955630000, 1447965690000).count() == 0
+def test_time_range_excludes_both_bounds(spark):
+    ev = g.parse_game_lines(lines_df(spark, [f"pim,Otters,{t},{t},x" for t in (100, 101, 250, 299, 300)]))
+    assert sorted(r.score for r in g.filter_time_range(ev, 100, 300).collect()) == [101, 250, 299]
 
 
 def test_zoned_range_parameters():
@@ -113,12 +104,11 @@ def test_zoned_range_parameters():
 
 
 def test_spammers_strictly_above(spark):
-    totals = [66, 116, 23, 1, 14, 15, 25, 8, 6, 4, 3, 13, 15, 11, 4]
-    users = ["a", "b", "c", "c", "d", "e", "f", "g", "h", "i", "i", "j", "k", "l", "m"]
-    uts = spark.createDataFrame([(0, u, "t", s) for u, s in zip(users, totals)],
-                                "window_ms long, user string, team string, total_score long")
-    sp = g.spammy_users_from_sums(uts)
-    assert collect(sp, "user", "total_score") == [("a", 66), ("b", 116)]
+    # The mean of 400, 90, 30, 50 and 10 is 116, so the limit is 290.
+    rows = [(0, "pim", "Otters", 300), (0, "pim", "Herons", 100), (0, "ed", "Otters", 90), (0, "flo", "Herons", 30),
+            (0, "gus", "Herons", 50), (0, "hal", "Otters", 10)]
+    uts = spark.createDataFrame(rows, "window_ms long, user string, team string, total_score long")
+    assert collect(g.spammy_users_from_sums(uts), "user", "total_score") == [("pim", 400)]
     # A total of exactly 2.5 times the mean is not spam: totals 5,1,1,1 have mean 2.
     eq = spark.createDataFrame([(0, "x", "t", 5), (0, "y", "t", 1), (0, "z", "t", 1), (0, "w", "t", 1)],
                                "window_ms long, user string, team string, total_score long")
@@ -159,20 +149,19 @@ def _crossings(spark, rows, threshold, keys=("team",)):
 
 
 def test_threshold_one_team(spark):
-    rows = [("t", 0, i, s) for i, s in enumerate([99, 1, 0, 100, 201])]
-    assert _crossings(spark, rows, 100) == [("t", 100), ("t", 200), ("t", 401)]
+    # Running totals: 30, 55, 52, 112, 252.
+    rows = [("elk", 0, i, s) for i, s in enumerate([30, 25, -3, 60, 140])]
+    assert _crossings(spark, rows, 50) == [("elk", 55), ("elk", 112), ("elk", 252)]
 
 
 def test_threshold_two_teams(spark):
-    rows = [("red", 0, 0, 50), ("red", 0, 1, 50), ("blue", 0, 2, 70), ("blue", 0, 3, 80), ("blue", 0, 4, 50)]
-    assert _crossings(spark, rows, 100) == [("blue", 150), ("blue", 200), ("red", 100)]
+    rows = [("elk", 0, 0, 10), ("fox", 0, 1, 39), ("elk", 0, 2, 35), ("fox", 0, 3, 1), ("elk", 0, 4, 20), ("elk", 0, 5, 20)]
+    assert _crossings(spark, rows, 40) == [("elk", 45), ("elk", 85), ("fox", 40)]
 
 
 def test_threshold_per_window(spark):
-    m = 60_000
-    rows = [("t", (ts // (5 * m)) * 5 * m, ts, s) for ts, s in
-            [(1 * m, 50), (2 * m, 50), (3 * m, 50), (6 * m, 60), (7 * m, 60)]]
-    assert _crossings(spark, rows, 100, ("team", "window_ms")) == [("t", 0, 100), ("t", 300_000, 120)]
+    rows = [("elk", 0, 30_000, 20), ("elk", 0, 240_000, 15), ("elk", 300_000, 300_000, 29), ("elk", 300_000, 540_000, 2)]
+    assert _crossings(spark, rows, 30, ("team", "window_ms")) == [("elk", 0, 35), ("elk", 300_000, 31)]
 
 
 def test_threshold_falls_and_rises(spark):
