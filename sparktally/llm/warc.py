@@ -94,7 +94,10 @@ def frame_end(data: bytes, at: int) -> int:
         header = int.from_bytes(data[at:at + 3], "little")
         last = header & 1
         at += 3 + (1 if header >> 1 & 3 == 1 else header >> 3)
-    return at + 4 * checksum
+    at += 4 * checksum
+    if at > len(data):
+        raise BadArchive("the archive ends within a record")
+    return at
 
 
 def frames(data: bytes) -> Iterator[bytes]:
