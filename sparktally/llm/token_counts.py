@@ -66,11 +66,16 @@ class WordCounter:
 def frequent_words(docs: DataFrame, text_col: str = "text", table_words: int = 20_000) -> list[str]:
     """About the ``table_words`` most frequent runs of letters of the whole corpus.
 
-    Each task keeps a sketch of fixed size and only sketches are merged.
-    Which words it finds affects speed alone, never a count.
+    Each task keeps a sketch of fixed size, and sketches are merged 64 at a
+    time, so that no task reads all of them. Which words it finds affects
+    speed alone, never a count.
     """
     words = docs.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("word")).filter("word != ''")
-    top = words.agg(F.expr(f"approx_top_k(word, {table_words}, {5 * table_words})").alias("top"))
+    tracked = 3 * table_words
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    sketches = words.groupBy(F.floor(F.spark_partition_id() / 64).alias("part")).agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
+    sketches = sketches.groupBy(F.floor(F.col("part") / 64).alias("part")).agg(merged)
+    top = sketches.agg(merged).select(F.expr(f"approx_top_k_estimate(sketch, {table_words})").alias("top"))
     return [r["item"] for r in top.select(F.inline("top")).select("item").collect()]
 
 
