@@ -104,7 +104,9 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         runs.add(hashed.filter(F.col("batch") == batch).select(F.explode(F.array_distinct("lines")).alias("line_hash")).dropna())
 
     lines = hashed.select("id", "text_hash", F.posexplode("lines").alias("line_no", "line_hash")).dropna(subset=["line_hash"])
-    dropped = lines.join(runs.common(), "line_hash").groupBy("id", "text_hash").agg(F.collect_set("line_no").alias("dropped"))
+    # Written out, so that the join reads both sides as they are dealt and can split a very common line over tasks.
+    common = stage(runs.common(), "common-lines")
+    dropped = lines.join(common, "line_hash").groupBy("id", "text_hash").agg(F.collect_set("line_no").alias("dropped"))
 
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("doc"), text.alias("text"))
     joined = row.join(dropped, F.col("doc").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash")), "left")
