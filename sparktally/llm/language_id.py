@@ -34,7 +34,7 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     between two words counts as one space.
     """
     text = _NOT_LETTERS.sub(" ", (text or "").lower())
-    if not text.strip():
+    if not any(map(str.isalpha, text)):  # superscripts and fractions pass the pattern, but are no letters
         return np.empty(0, np.int64), np.empty(0)
     total = np.zeros(BUCKETS, np.int64)
     for lo in range(0, len(text), _PART):
