@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,14 +88,9 @@ class StatefulBatches:
         return spark.read.parquet(self.output_dir(output))
 
 
-def latest_per_key(emissions: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
-    """The last emission of each key (the emission of its newest batch)."""
-    newest = emissions.groupBy(*keys).agg(F.max(order).alias("__newest"))
-    return (
-        emissions.join(newest, keys)
-        .where(F.col(order) == F.col("__newest"))
-        .drop("__newest")
-    )
+def latest_per_key(emissions: DataFrame, keys: list[str], order: Column) -> DataFrame:
+    """The emission of each key that comes last in ``order``."""
+    return emissions.groupBy(*keys).agg(F.max_by(F.struct(*emissions.columns), order).alias("last")).select("last.*")
 
 
 def run_batches(

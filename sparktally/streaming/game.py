@@ -22,7 +22,7 @@ the same totals as the batch replay in :mod:`sparktally.plans.messages`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,7 +119,9 @@ class TeamLeaderboard(Processor):
     Each batch emits the total of every touched window (``EARLY`` while the
     watermark is before the window end, ``LATE`` if late rows came in),
     ``ON_TIME`` for windows whose end the watermark passed, and forgets
-    windows past their lateness.
+    windows past their lateness. Where a window ends and receives late rows in
+    the same batch, its ``ON_TIME`` total without them comes before the ``LATE``
+    one. ``window_ms`` names the window where two share a local time.
     """
 
     name = "teams"
@@ -137,6 +139,7 @@ class TeamLeaderboard(Processor):
         kept = acc.where(~A.behind("watermark_ms", F.col("window_end_ms") + self.lateness_ms))
         delta = kept.groupBy("team", "window_ms").agg(
             F.sum(F.col("score").cast("bigint")).alias("d_total"),
+            F.sum(F.when(~A.behind("watermark_ms", F.col("window_end_ms")), F.col("score").cast("bigint"))).alias("d_on_time"),
             F.max(A.behind("watermark_ms", F.col("window_end_ms"))).alias("d_late"),
         )
         merged = (
@@ -147,6 +150,10 @@ class TeamLeaderboard(Processor):
                 (F.coalesce("late", F.lit(False)) | F.coalesce("d_late", F.lit(False))).alias("late"),
                 F.col("d_total").isNotNull().alias("touched"),
                 F.coalesce("d_late", F.lit(False)).alias("late_now"),
+                F.when(
+                    F.col("total_score").isNotNull() | F.col("d_on_time").isNotNull(),
+                    F.coalesce("total_score", F.lit(0)) + F.coalesce("d_on_time", F.lit(0)),
+                ).alias("on_time_total"),
             )
         )
         end = F.col("window_ms") + self.window_ms
@@ -156,11 +163,13 @@ class TeamLeaderboard(Processor):
             .otherwise(F.lit("EARLY"))
         )
         merged = ctx.store.write_state(merged, self.name + "_work", ctx.batch_id)
-        emitted = merged.where(F.col("touched") | ctx.crossed(end)).select(
-            "team", "total_score", format_ms(F.col("window_ms")).alias("window_start"),
-            processing_time().alias("processing_time"), timing.alias("timing"),
-        )
-        ctx.store.write_output(emitted, "teams", ctx.batch_id)
+        row = lambda total, when: F.struct(F.col(total).alias("total_score"), when.alias("timing"))
+        on_time_first = ctx.crossed(end) & F.col("late_now") & F.col("on_time_total").isNotNull()
+        rows = F.array_compact(F.array(
+            F.when(on_time_first, row("on_time_total", F.lit("ON_TIME"))), row("total_score", timing),
+        ))
+        emitted = merged.where(F.col("touched") | ctx.crossed(end)).select("team", "window_ms", F.inline(rows))
+        ctx.store.write_output(self._report(emitted, F.col("timing")), "teams", ctx.batch_id)
         ctx.store.write_state(
             merged.where(~ctx.passed(end + self.lateness_ms)).select("team", "window_ms", "total_score", "late"),
             self.name, ctx.batch_id,
@@ -170,13 +179,14 @@ class TeamLeaderboard(Processor):
         state = store.read_state(spark, self.name, last_batch, self.state_schema)
         end = F.col("window_ms") + self.window_ms
         open_windows = state.where(F.coalesce(F.lit(clock).cast("bigint") < end, F.lit(True)))
-        store.write_output(
-            open_windows.select(
-                "team", "total_score", format_ms(F.col("window_ms")).alias("window_start"),
-                processing_time().alias("processing_time"),
-                F.when(F.col("late"), F.lit("LATE")).otherwise(F.lit("ON_TIME")).alias("timing"),
-            ),
-            "teams", batch_id,
+        timing = F.when(F.col("late"), F.lit("LATE")).otherwise(F.lit("ON_TIME"))
+        store.write_output(self._report(open_windows, timing), "teams", batch_id)
+
+    @staticmethod
+    def _report(totals: DataFrame, timing: Column) -> DataFrame:
+        return totals.select(
+            "team", "total_score", format_ms(F.col("window_ms")).alias("window_start"),
+            processing_time().alias("processing_time"), timing.alias("timing"), "window_ms",
         )
 
 
@@ -438,5 +448,7 @@ class GameJob:
         return self.store.read_output(spark, output)
 
     def final(self, spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
-        """The last emission of every key of ``output``."""
-        return latest_per_key(self.emissions(spark, output), keys).drop("batch_id")
+        """The last emission of every key of ``output``; a late row follows all others of its batch."""
+        rows = self.emissions(spark, output)
+        late = F.col("timing") == "LATE" if "timing" in rows.columns else F.lit(False)
+        return latest_per_key(rows, keys, F.struct("batch_id", late)).drop("batch_id")

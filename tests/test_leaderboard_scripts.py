@@ -9,6 +9,7 @@ of the checks. Times count from 2024-01-01T00:00Z; windows are 20 minutes with
 import datetime as dt
 
 from sparktally.plans import messages
+from sparktally.streaming.game import MESSAGE_SCHEMA, GameJob, TeamLeaderboard
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 BASE_MS = int(BASE.timestamp() * 1000)
@@ -19,14 +20,16 @@ def _ms(t: str) -> int:
     return BASE_MS + int(round((int(m) * 60 + float(s)) * 1000))
 
 
-def _write(spark, tmp_path, script):
+def _messages(spark, script, first=0):
     rows = []
-    for i, (team, score, t) in enumerate(script):
+    for i, (team, score, t) in enumerate(script, first):
         ts = _ms(t)
         rows.append((1000 + i, BASE + dt.timedelta(seconds=i), f"{team}_user,{team},{score},{ts}", {"timestamp_ms": str(ts)}))
-    spark.createDataFrame(
-        rows, "msg_id long, published_at timestamp, payload string, attributes map<string,string>"
-    ).write.parquet(str(tmp_path / "game_messages.parquet"))
+    return spark.createDataFrame(rows, MESSAGE_SCHEMA)
+
+
+def _write(spark, tmp_path, script):
+    _messages(spark, script).write.parquet(str(tmp_path / "game_messages.parquet"))
     return str(tmp_path)
 
 
@@ -51,3 +54,33 @@ def test_too_late_is_dropped_for_teams_only(spark, tmp_path):
     assert [(r.team, r.score) for r in dropped.collect()] == [("fern", 2)]
     users = messages.leaderboard_users(spark, d)
     assert {r.user: r.total_score for r in users.collect()}["fern_user"] == 11
+
+
+def _run_batches(job, spark, batches):
+    sent = 0
+    for batch_id, script in enumerate(batches):
+        job.foreach_batch(_messages(spark, script, sent), batch_id)
+        sent += len(script)
+
+
+def test_on_time_total_comes_before_late_rows_of_its_batch(spark, tmp_path):
+    job = GameJob([TeamLeaderboard(20, 60)], str(tmp_path / "state"))
+    _run_batches(job, spark, [
+        [("fern", 4, "5:00")],
+        [("fern", 3, "10:00"), ("marker", 0, "25:00"), ("fern", 5, "12:00"), ("oak", 2, "13:00")],
+        [("marker", 0, "30:00"), ("fern", 1, "1:00")],
+    ])
+    rows = job.emissions(spark, "teams").where("team != 'marker'").collect()
+    assert sorted((r.batch_id, r.team, r.total_score, r.timing) for r in rows) == [
+        (0, "fern", 4, "EARLY"), (1, "fern", 7, "ON_TIME"), (1, "fern", 12, "LATE"), (1, "oak", 2, "LATE"), (2, "fern", 13, "LATE"),
+    ]
+    final = job.final(spark, "teams", ["team", "window_ms"]).where("team != 'marker'").collect()
+    assert sorted((r.team, r.total_score, r.timing) for r in final) == [("fern", 13, "LATE"), ("oak", 2, "LATE")]
+
+
+def test_windows_that_share_a_local_time_stay_apart(spark, tmp_path):
+    job = GameJob([TeamLeaderboard(60, 60)], str(tmp_path / "state"))
+    clock_change = int((dt.datetime(2024, 11, 3, 8, 30, tzinfo=dt.timezone.utc) - BASE).total_seconds() // 60)
+    _run_batches(job, spark, [[("fern", 3, f"{clock_change}:00")], [("fern", 8, f"{clock_change + 60}:00")]])
+    final = job.final(spark, "teams", ["team", "window_ms"]).collect()
+    assert sorted(r.total_score for r in final) == [3, 8] and len({r.window_start for r in final}) == 1
