@@ -33,9 +33,15 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    groups = near_duplicates(docs, shingle=3, max_bits=2)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document, that with the smallest id, of each group of near copies.
+
+    Rows are numbered first, so that of rows that repeat an id or have none
+    one stays as well; a row without an id stays only if no other has one.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    rows = stage(docs.withColumn("row", row), "numbered-documents")
+    copies = near_duplicates(rows, "row", shingle=3, max_bits=2).filter("row != component_id").select("row.number")
+    return rows.join(copies, F.col("row.number") == copies["number"], "left_anti").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
