@@ -81,8 +81,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     punctuation do not matter.
     """
     items = benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("words"))
+    # Each seed takes along only the words that a stretch around it can reach, so a block's size is bounded however long the items are.
+    before = F.least("at", F.lit(OVERLAP - _SPAN))
+    near = F.slice("words", F.col("at") - before + 1, before + OVERLAP)
     item_seeds = placed_seeds(items).filter("seed IS NOT NULL")
-    item_seeds = stage(item_seeds.select("item", F.col("words").alias("item_words"), F.col("at").alias("item_at"), "seed"), "benchmark-seeds")
+    item_seeds = stage(item_seeds.select("item", near.alias("item_words"), before.alias("item_at"), "seed"), "benchmark-seeds")
     blocks = max(1, math.ceil(item_seeds.count() / SEEDS_PER_BLOCK))
 
     placed = placed_seeds(docs.select(F.col(id_col).alias("id"), word_hashes(F.col(text_col)).alias("words")))

@@ -20,6 +20,16 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (3, tale), (8, other)]
 
 
+def test_passages_go_with_their_row_alone(spark, tmp_path):
+    passage = "when the tide turned at noon the old ferry left the harbour with nine crates of salted herring aboard"
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = _docs(spark, [(1, "clean"), (1, "so " + passage), (None, passage), (None, "clean"), (2, None), (3, passage), (4, "")])
+    docs = docs.withColumn("row", docs["source"])
+    kept = corpus_pipeline.decontamination(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "clean"), (1, "clean"), (2, ""), (4, "")]
+
+
 @pytest.mark.parametrize("stage", ["quality_rules", "line_dedup", "near_dedup"])
 def test_stages_take_empty_tables(spark, stage):
     docs = _docs(spark, [])
