@@ -39,15 +39,16 @@ def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     one stays as well; a row without an id stays only if no other has one.
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
-    rows = stage(docs.withColumn("row", row), "numbered-documents")
-    copies = near_duplicates(rows, "row", shingle=3, max_bits=2).filter("row != component_id").select("row.number")
-    return rows.join(copies, F.col("row.number") == copies["number"], "left_anti").select(docs.columns)
+    rows = stage(docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row")), "numbered-documents")
+    copies = near_duplicates(rows, "row", "doc.text", shingle=3, max_bits=2).filter("row != component_id").select("row.number")
+    return rows.join(copies, F.col("row.number") == copies["number"], "left_anti").select("doc.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
-    found = benchmark_overlaps(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents without passages of the benchmark; a row is told by id and text, as ids may repeat or be missing."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.struct("doc_id", F.xxhash64("text")).alias("row"))
+    found = benchmark_overlaps(rows, read_table(spark, tables_dir, "benchmark"), "row", "doc.text")
+    return rows.join(found.select("row").distinct(), "row", "left_anti").select("doc.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
