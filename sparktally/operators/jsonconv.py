@@ -13,7 +13,8 @@ from sparktally.operators.csvload import MEMBER_ACTIVITY, CsvSpec
 # A comma and the field after it: quoted (only when the quote opens the field,
 # "" escapes a quote, and the closing quote ends the field) or anything up to
 # the next comma. Possessive, so that long fields need no deep recursion.
-_CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_CSV_FIELD = rf',({_QUOTED}(?=,|\z)|[^,]*+)'
 
 
 def split_csv_fields(line: Column) -> Column:
@@ -22,7 +23,7 @@ def split_csv_fields(line: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
+            f.rlike(rf"\A{_QUOTED}\z"),
             F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )

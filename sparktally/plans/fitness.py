@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators import csvload as C
+from sparktally.operators import members as M
 from sparktally.operators.jsonconv import csv_records_to_json, member_line_to_json
 from sparktally.session import new_work_dir
 from sparktally.sinks.tables import write_table_checked, write_table_overwrite, read_target
@@ -134,6 +135,59 @@ def load_sleep_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.load_rows(read_line_table(spark, tables_dir, SLEEP_GUIDE_LINES), C.SLEEP_GUIDE)
 
 
+def run_load_coded_values(spark: SparkSession, tables_dir: str, target: str, quarantine: str | None = None) -> dict:
+    """Write the coded measurements to ``target``; see :func:`run_load`."""
+    return run_load(spark, read_line_table(spark, tables_dir, CODED_LINES), C.CODED_VALUES, target, quarantine)
+
+
+def run_load_calorie_lookup(
+    spark: SparkSession, tables_dir: str, target: str, quarantine: str | None = None, pattern: str = DEFAULT_CALORIE_PATTERN
+) -> dict:
+    """Write the calorie guide rows of the files matching ``pattern`` (one path, or a glob) to ``target``."""
+    lines = C.matching_paths(read_line_table(spark, tables_dir, CALORIE_GUIDE_LINES), pattern)
+    return run_load(spark, lines, C.CALORIE_GUIDE, target, quarantine)
+
+
+def run_load_sleep_lookup(spark: SparkSession, tables_dir: str, target: str, quarantine: str | None = None) -> dict:
+    """Write the sleep guide rows to ``target``."""
+    return run_load(spark, read_line_table(spark, tables_dir, SLEEP_GUIDE_LINES), C.SLEEP_GUIDE, target, quarantine)
+
+
+def daily_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, minimum, maximum and mean per member code, measure and day."""
+    return M.daily_summary(M.with_readings(load_coded_values(spark, tables_dir)))
+
+
+def run_daily_measurements(spark: SparkSession, tables_dir: str, target: str, quarantine: str) -> None:
+    """Write :func:`daily_measurements` to ``target`` and the rows that are no usable reading to ``quarantine``."""
+    readings = M.with_readings(load_coded_values(spark, tables_dir))
+    write_table_overwrite(M.daily_summary(readings), target)
+    write_table_overwrite(readings.where(F.col("day").isNull()).select(*C.CODED_VALUES.names), quarantine)
+
+
+def member_guideline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every member ate and slept each day beside the guides for their age and gender.
+
+    The guide columns are null where no guide row fits.
+    """
+    def guide(table: str, spec: C.CsvSpec) -> DataFrame:
+        rows = C.classify_lines(read_line_table(spark, tables_dir, table), spec)
+        return rows.where(F.col("line_kind") == C.LOADED).dropna(subset=spec.names)
+
+    sleep = ["Min_Sleep_Hours_Per_Day", "Max_Sleep_Hours_Per_Day"]
+    calories = ["Sedentary", "Moderately_Active", "Active"]
+    sleep_guide = M.guide_by_age(guide(SLEEP_GUIDE_LINES, C.SLEEP_GUIDE), sleep)
+    calorie_rows = C.matching_paths(guide(CALORIE_GUIDE_LINES, C.CALORIE_GUIDE), DEFAULT_CALORIE_PATTERN)
+    calorie_guide = M.guide_by_age(calorie_rows.withColumnRenamed("Gender", "guide_gender"), calories, ("guide_gender",))
+    gender = F.when(F.col("Gender") == "F", "Female").when(F.col("Gender") == "M", "Male")
+    days = member_activity_daily(spark, tables_dir).select(
+        "Member_ID", "Date", M.age_on(F.col("Date"), F.col("Birth_Date")).alias("age"), gender.alias("guide_gender"),
+        "Hours_Sleep", "Calories_Consumed",
+    )
+    return days.join(sleep_guide, "age", "left").join(calorie_guide, ["guide_gender", "age"], "left").select(
+        "Member_ID", "Date", "age", "Hours_Sleep", *sleep, "Calories_Consumed", *calories)
+
+
 def member_lines_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact JSON of every member data line: ``path, line_no, value``."""
     conv = member_line_to_json(_activity(spark, tables_dir))

@@ -9,7 +9,7 @@ from sparktally.functions.text import labelled_row
 from sparktally.functions.timefmt import MINUTE_MS, format_ms, ms_to_timestamp, parse_zoned_minute, window_start_ms
 from sparktally.operators import game as g
 from sparktally.sources.tables import read_line_table
-from sparktally.sinks.text import write_text
+from sparktally.sinks.text import write_text, write_text_per_window
 
 GAME_LINES = "game_lines"
 #: Default bounds of the hourly team report (local times, both exclusive).
@@ -116,6 +116,28 @@ def hourly_team_scores(
     )
 
 
+def hourly_team_report(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = DEFAULT_RANGE_START,
+    stop: str = DEFAULT_RANGE_STOP,
+    window_minutes: float = g.HOURLY_WINDOW_MIN,
+) -> DataFrame:
+    """The lines of the hourly team report: ``file_set, line``.
+
+    ``file_set`` names a window by its start and end in Los Angeles time.
+    """
+    events = g.filter_time_range(game_events(spark, tables_dir), parse_zoned_minute(start), parse_zoned_minute(stop))
+    begin, end = format_ms(F.col("window_ms")), format_ms(F.col("window_ms") + int(window_minutes * MINUTE_MS))
+    line = labelled_row([("team", F.col("team")), ("total_score", F.col("total_score")), ("window_start", begin)])
+    return g.windowed_sums(events, "team", window_minutes).select(F.concat_ws("-", begin, end).alias("file_set"), line.alias("line"))
+
+
+def run_hourly_team_report(spark: SparkSession, tables_dir: str, output: str, shards: int = 3, **params) -> None:
+    """Write each window's lines to ``shards`` numbered files of its own, replacing ``output``."""
+    write_text_per_window(hourly_team_report(spark, tables_dir, **params), output, F.col("file_set"), F.col("line"), shards)
+
+
 def run_hourly_team_scores(spark: SparkSession, tables_dir: str, output_prefix: str, **params) -> None:
     """Write ``team: t, total_score: n, window_start: w`` text files."""
     result = hourly_team_scores(spark, tables_dir, **params)

@@ -21,12 +21,14 @@ def write_text_per_window(
 ) -> None:
     """One directory of text files per window (``window=<label>``).
 
-    With ``shards``, rows of a window are spread by a hash of the value over
-    at most that many files; without, Spark decides. Labels should carry the
-    date and no colons (for example ``2024-03-04T10.00-10.10``), so that
-    windows of different days never share a directory.
+    With ``shards``, the rows of a window are spread by a hash of the value
+    over that many numbered files (``shard=<n>`` within the window's
+    directory; a number that no row falls on has none), each written by one
+    task of its own; without, Spark decides. Labels should carry the date, so
+    that windows of different days never share a directory.
     """
-    out = df.select(label.alias("window"), value.alias("value"))
+    out, folders = df.select(label.alias("window"), value.alias("value")), ["window"]
     if shards:
-        out = out.repartition(shards, "window", F.pmod(F.xxhash64("value"), F.lit(shards)))
-    out.write.mode(mode).partitionBy("window").text(path)
+        folders.append("shard")
+        out = out.withColumn("shard", F.pmod(F.xxhash64("value"), F.lit(shards)).cast("int")).repartition(*folders)
+    out.write.mode(mode).partitionBy(*folders).text(path)

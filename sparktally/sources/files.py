@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparktally.functions.fields import strip_bom
+from sparktally.session import new_work_dir
 
 #: Schema of a line table: one row per line of a source file.
 LINE_SCHEMA = T.StructType([
@@ -20,15 +21,38 @@ LINE_SCHEMA = T.StructType([
 ANY_AGE = "36500d"
 
 
+def _text_lines(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        strip_bom(F.col("value")).alias("line"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``path, line_no, line`` from ``path, block, line`` as the text readers return them.
+
+    ``block`` is where the part of the file that holds the line begins. Lines
+    are written once with running numbers, which have no gaps within a block;
+    what lies before each block is summed over the small table of blocks, so
+    a large file is never read or sorted by one task.
+    """
+    spark = lines.sparkSession
+    work = new_work_dir(spark, "text-lines")
+    lines.select("path", "block", F.monotonically_increasing_id().alias("id"), "line").write.parquet(work)
+    written = spark.read.schema("path string, block long, id long, line string").parquet(work)
+    blocks = written.groupBy("path", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = blocks.select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return written.join(shift, ["path", "block"]).select("path", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+
+
 def read_text_lines(spark: SparkSession, glob: str) -> DataFrame:
-    """One row per line of the files matching ``glob``: ``path, line``.
+    """One row per line of the files matching ``glob``: ``path, line_no, line``.
 
     Spark's text reader splits at ``\\n``, ``\\r\\n`` and a lone ``\\r``; a
     leading byte-order mark is removed.
     """
-    return spark.read.text(glob).select(
-        F.col("_metadata.file_path").alias("path"), strip_bom(F.col("value")).alias("line")
-    )
+    return number_lines(_text_lines(spark.read.text(glob)))
 
 
 def read_csv_with_header(spark: SparkSession, glob: str, multi_line: bool = False) -> DataFrame:
@@ -40,7 +64,10 @@ def read_csv_with_header(spark: SparkSession, glob: str, multi_line: bool = Fals
 
 
 def watch_text_files(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the lines of new text files in ``folder``: ``path, line``.
+    """Stream the lines of new text files in ``folder``: ``path, block, line``.
+
+    The jobs that report single lines number them with :func:`number_lines`
+    batch by batch; a file always arrives whole.
 
     New files are found at every trigger (run the query with
     ``trigger(processingTime="10 seconds")`` to poll every 10 s); the
@@ -49,9 +76,7 @@ def watch_text_files(spark: SparkSession, folder: str, files_per_trigger: int |
     reader = spark.readStream.format("text").option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(folder).select(
-        F.col("_metadata.file_path").alias("path"), strip_bom(F.col("value")).alias("line")
-    )
+    return _text_lines(reader.load(folder))
 
 
 def watch_line_files(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparktally.operators import csvload as C
 from sparktally.operators.jsonconv import member_line_to_json
+from sparktally.sources.files import number_lines
 from sparktally.streaming.batches import run_batches
 
 #: How often the watched folder is polled for new files.
@@ -23,18 +24,22 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet")
         df.write.mode("overwrite").parquet(target)
 
 
+def _numbered(batch: DataFrame) -> DataFrame:
+    return batch if "line_no" in batch.columns else number_lines(batch)
+
+
 def append_member_activity(lines: DataFrame, target: str, quarantine: str, checkpoint: str, trigger=None):
     """Append the typed rows of every new activity file to ``target`` and
     its rejected lines to ``quarantine``.
 
-    ``lines`` is a stream of ``path, line_no, line`` (see
-    :mod:`sparktally.sources.files`). Lines are parsed exactly as in the
+    ``lines`` is a stream of text files or line tables (``watch_text_files``
+    and ``watch_line_files`` of :mod:`sparktally.sources.files`). Lines are parsed exactly as in the
     batch load. A file's rows are written in the micro-batch that reads it,
     in one write, so they become visible together.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        classified = C.classify_lines(batch, C.MEMBER_ACTIVITY).persist()
+        classified = C.classify_lines(_numbered(batch), C.MEMBER_ACTIVITY).persist()
         try:
             _write_batch(classified.where(F.col("line_kind") == C.LOADED).select(*C.MEMBER_ACTIVITY.names),
                          target, batch_id)
@@ -55,7 +60,7 @@ def publish_member_messages(lines: DataFrame, topic: str, quarantine: str, check
     message (text files under ``topic``); rejected lines go to ``quarantine``."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        conv = member_line_to_json(batch).persist()
+        conv = member_line_to_json(_numbered(batch)).persist()
         try:
             _write_batch(conv.where(F.col("value").isNotNull()).select("value"), topic, batch_id, "text")
             _write_batch(conv.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason"),

@@ -21,6 +21,9 @@ def lines_df(spark, lines, path="f.txt"):
     ('"' + '""' * 20_000 + '",b', ['"' * 20_000, "b"]),
     ("a\u0085b,c\u2028d", ["a\u0085b", "c\u2028d"]),
     ('",b', ['"', "b"]),
+    ('"a"b",c', ['"a"b"', "c"]),
+    ('""",b', ['"""', "b"]),
+    ('"a,""b""",c', ['a,"b"', "c"]),
 ])
 def test_csv_fields_to_json(spark, line, fields):
     got = csv_records_to_json(lines_df(spark, ["a,b,c", line])).first()

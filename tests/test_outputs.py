@@ -30,11 +30,11 @@ def test_windowed_word_count_laws(spark, sf001):
 
 def test_windowed_files_per_window(spark, odd, tmp_path):
     out = str(tmp_path / "windows")
-    words.run_windowed_word_count(spark, odd, out, shards=2)
+    words.run_windowed_word_count(spark, odd, out, shards=3)
     dirs = sorted(d for d in os.listdir(out) if d.startswith("window="))
     assert dirs and all(":" not in d for d in dirs)
     for d in dirs:
-        assert len(glob.glob(os.path.join(out, d, "part-*"))) <= 2
+        assert len(glob.glob(os.path.join(out, d, "shard=*", "part-*"))) == 3
     text = spark.read.text(out).where(~F.col("value").rlike(r"^\p{L}+: [1-9][0-9]*$"))
     assert text.count() == 0
 
