@@ -1,17 +1,22 @@
 """Licences of files: TF-IDF cosine to templates, then inheritance along folders.
 
-A file's own licence comes from the notices in its text, each compared with a
-table of templates. A licence file (``LICENSE``, ``COPYING`` and the like)
+A file's own licence comes from its text: the passages that begin like a full
+licence text or name a licence are compared, word for word as long as the
+template, with that text or notice. Line breaks and comment marks do not
+matter. An SPDX tag is taken as it is written. A licence file (``LICENSE``, ``COPYING`` and the like)
 covers its folder: files without a notice take the licence of the nearest
 folder above them that has one.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm.common import stage
+from sparktally.llm.common import bind, positions, stage
 
 #: Common notices by SPDX identifier, as the licences or their stewards word them.
 TEMPLATES = (
@@ -36,41 +41,126 @@ TEMPLATES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
-#: What a line must mention to be compared at all.
-NOTICE = r"(?i)licen[cs]e|copyright|permission|redistribut|public domain|creative commons"
+#: The header that the GNU licences ask for, by licence: work, name and version.
+_GNU_HEADER = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License"
+               " as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+_GNU = (("GPL-2.0", "program", "General", "2"), ("GPL-3.0", "program", "General", "3"), ("AGPL-3.0", "program", "Affero General", "3"),
+        ("LGPL-2.0", "library", "Library General", "2"), ("LGPL-2.1", "library", "Lesser General", "2.1"), ("LGPL-3.0", "library", "Lesser General", "3"))
+#: Other names of licences; those with a version are spelled out by ``license_names``.
+_NAMES = {
+    "MIT": ("MIT License", "MIT Licence", "MIT licensed", "License MIT", "Expat License"), "ISC": ("ISC License", "ISC Licence", "License ISC"),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD License", "FreeBSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License", "Revised BSD License"),
+    "CC0-1.0": ("CC0 1.0", "CC0"), "Unlicense": ("free and unencumbered software released into the public domain", "The Unlicense"),
+}
+_VERSIONED = (
+    ("Apache-2.0", ("Apache License", "Apache Software License", "Apache"), "2.0"), ("Apache-2.0", ("Apache License", "Apache Software License", "Apache"), "2"),
+    ("MPL-2.0", ("Mozilla Public License", "MPL"), "2.0"), ("MPL-1.1", ("Mozilla Public License", "MPL"), "1.1"),
+    *((license, (f"GNU {name} Public License", license.split("-")[0]), version) for license, _, name, version in _GNU),
+)
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+#: Full texts in ``license_texts``, by the words they open with.
+TEXTS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004", "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991", "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991", "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1", "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    "BSD-2-Clause": "Redistribution and use in source and binary forms", "BSD-3-Clause": "Redistribution and use in source and binary forms",
+    "BSD-4-Clause": "Redistribution and use in source and binary forms", "ISC": "Permission to use, copy, modify",
+    "MIT": "Permission is hereby granted, free of charge, to any person", "MIT-0": "Permission is hereby granted, free of charge, to any person",
+}
+#: What a text must mention to be searched at all.
+NOTICE = r"(?i)licen[cs]e|copyright|permission|redistribut|public domain|creative commons|\bCC0|\bCC[ -]BY|GPL|\bGNU\b|\bMPL\b|\bBSD\b|\bApache\b"
+#: The expression of an SPDX tag.
+_SPDX_ID = r"\(*[A-Za-z0-9][\w.+-]*[\w+]\)*"
+SPDX = rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)"
 #: Names of files whose licence covers their folder, with any extension.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([._-].*)?$"
 
 
-def _terms(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-
-
-def template_vectors(spark: SparkSession, templates=TEMPLATES) -> tuple[DataFrame, DataFrame]:
-    """``term, idf`` of all templates and their unit vectors ``term, template, license, weight``."""
-    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, license string, notice string")
-    counts = rows.select("template", "license", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("template", "license", "term").count()
+def _plain(text: str) -> str:
+    return " ".join(re.findall(r"[^\W_]+", text.lower()))
+
+
+def license_names() -> dict[str, str]:
+    """The licence of every name that tells it, version included, in plain lower-case words."""
+    names = {_plain(name): license for license, known in _NAMES.items() for name in known}
+    for license, bases, version in _VERSIONED:
+        for base in bases:
+            for form in ("{0} version {1}", "{0} v. {1}", "{0} v{1}", "{0}v{1}", "{0} {1}", "version {1} of the {0}"):
+                names[_plain(form.format(base, version))] = license
+    for code, title in _CC.items():
+        for version in ("2.0", "2.5", "3.0", "4.0"):
+            names |= dict.fromkeys((_plain(f"CC {code} {version}"), _plain(f"{title} {version}")), f"CC-{code}-{version}")
+    return names
+
+
+def license_templates() -> list[tuple[str, str, str, bool]]:
+    """``license, anchor, words, full``: a passage is compared where its ``anchor`` stands in a text."""
+    names = license_names()
+    found = [(license, name, f"licensed under the {name}", False) for name, license in names.items()]
+    for license, notice in TEMPLATES:
+        words = _plain(notice)
+        inside = [name for name, named in names.items() if named == license and f" {name} " in f" {words} "]
+        found.append((license, max(inside, key=len, default=" ".join(words.split()[:6])), words, False))
+    found += [(license, _plain(f"version {version} of the License"), _plain(_GNU_HEADER.format(work, name, version)), False) for license, work, name, version in _GNU]
+    folder = Path(__file__).with_name("license_texts")
+    for license, opening in TEXTS.items():
+        words = _plain((folder / f"{license}.txt").read_text(encoding="utf-8"))
+        found.append((license, _plain(opening), words[words.index(_plain(opening)):], True))
+    return found
+
+
+def template_vectors(spark: SparkSession, templates: list[tuple[str, str, str, bool]]) -> tuple[DataFrame, DataFrame]:
+    """``term, idf`` of all templates and their unit vectors ``term, template, weight``."""
+    rows = spark.createDataFrame([(i, t[2]) for i, t in enumerate(templates)], "template int, words string")
+    counts = rows.select("template", F.explode(F.split("words", " ")).alias("term")).groupBy("template", "term").count()
     idf = counts.groupBy("term").agg((F.log((1.0 + len(templates)) / (1 + F.count("*"))) + 1).alias("idf"))
     weighted = counts.join(idf, "term").withColumn("w", F.col("count") * F.col("idf"))
     norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    return idf, weighted.join(norms, "template").select("term", "template", "license", (F.col("w") / F.col("norm")).alias("weight"))
+    return idf, weighted.join(norms, "template").select("term", "template", (F.col("w") / F.col("norm")).alias("weight"))
+
+
+def _passages(texts: DataFrame, templates: list[tuple[str, str, str, bool]]) -> DataFrame:
+    """``row, template, passage`` for every place in ``texts`` (``row, words``) where a template's anchor stands."""
+    spark = texts.sparkSession
+    anchors = spark.createDataFrame([(a,) for a in sorted({t[1] for t in templates})], "anchor string")
+    places = [(i, anchor, len(f" {words} ".split(f" {anchor} ")[0].split()), len(words.split())) for i, (_, anchor, words, _) in enumerate(templates)]
+    places = spark.createDataFrame(places, "template int, anchor string, before int, length int")
+    named = texts.join(F.broadcast(anchors), F.expr("contains(words, concat(' ', anchor, ' '))")).join(F.broadcast(places), "anchor")
+
+    def around(both: Column) -> Column:
+        words, anchor = both["words"], both["anchor"]
+        starts = F.filter(positions(0, F.size(words)), lambda i: (F.get(words, i) == anchor[0]) & (F.slice(words, i + 1, F.size(anchor)) == anchor))
+        return F.transform(starts, lambda i: F.array_join(F.slice(
+            words, F.greatest(i - F.col("before"), F.lit(0)) + 1, F.col("length") + F.least(i - F.col("before"), F.lit(0))), " "))
+
+    both = F.struct(F.split(F.trim("words"), " ").alias("words"), F.split("anchor", " ").alias("anchor"))
+    return named.select("row", "template", F.explode(F.array_distinct(bind(both, around))).alias("passage"))
 
 
-def notice_licenses(notices: DataFrame, templates=TEMPLATES, least_cosine: float = 0.6) -> DataFrame:
-    """``notice, license, score`` for every distinct ``notice`` near enough to a template.
+def stated_licenses(texts: DataFrame, least_cosine: float = 0.6, least_text_cosine: float = 0.9) -> DataFrame:
+    """``row, license, score, full`` for each passage of ``texts`` (``row, words``) near enough to its template.
 
-    Terms that no template uses count as the rarest. Of equal cosines the
-    first licence by name wins.
+    ``words`` are plain lower-case words with a space around each. Terms that
+    no template uses count as the rarest. Full licence texts share most of
+    their common words with any English text, so they must agree more closely.
     """
-    idf, vectors = template_vectors(notices.sparkSession, templates)
+    spark, templates = texts.sparkSession, license_templates()
+    idf, vectors = template_vectors(spark, templates)
     rarest = F.log(F.lit(1.0 + len(templates))) + 1
-    terms = notices.select("notice").distinct().select("notice", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("notice", "term").count()
-    weighted = stage(terms.join(idf, "term", "left").select("notice", "term", (F.col("count") * F.coalesce("idf", rarest)).alias("w")), "license-terms")
-    norms = weighted.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    dots = weighted.join(vectors, "term").groupBy("notice", "template", "license").agg(F.sum(F.col("w") * F.col("weight")).alias("dot"))
-    scored = dots.join(norms, "notice").withColumn("score", F.round(F.col("dot") / F.col("norm"), 6)).filter(F.col("score") >= least_cosine)
-    best = scored.groupBy("notice").agg(F.min(F.struct((-F.col("score")).alias("rank"), F.col("license"))).alias("best"))
-    return best.select("notice", F.col("best.license").alias("license"), (-F.col("best.rank")).alias("score"))
+    passages = stage(_passages(texts, templates).withColumn("digest", F.md5("passage")), "license-passages")
+    terms = passages.select("template", "digest", "passage").dropDuplicates(["template", "digest"]).select(
+        "template", "digest", F.explode(F.split("passage", " ")).alias("term")).groupBy("template", "digest", "term").count()
+    weighted = terms.join(F.broadcast(idf), "term", "left").join(F.broadcast(vectors), ["term", "template"], "left").withColumn(
+        "w", F.col("count") * F.coalesce("idf", rarest))
+    scores = weighted.groupBy("template", "digest").agg(
+        F.round(F.sum(F.col("w") * F.coalesce("weight", F.lit(0.0))) / F.sqrt(F.sum(F.col("w") * F.col("w"))), 6).alias("score"))
+    kinds = spark.createDataFrame([(i, t[0], t[3], len(t[2].split())) for i, t in enumerate(templates)], "template int, license string, full boolean, length int")
+    near = scores.join(F.broadcast(kinds), "template").filter(F.col("score") >= F.when(F.col("full"), least_text_cosine).otherwise(least_cosine))
+    return passages.select("row", "template", "digest").join(near, ["template", "digest"]).select("row", "license", "score", "full", "length")
 
 
 def _folder(path: Column) -> Column:
@@ -94,22 +184,26 @@ def inherited_licenses(folders: DataFrame, covered: DataFrame) -> DataFrame:
 def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text") -> DataFrame:
     """The licence of every file: ``id_col, path_col, license, score, basis, licensed_by``.
 
-    ``basis`` is ``notice`` for a licence stated in the file (``score`` is its
-    cosine, the best of all lines of the whole text), ``folder`` for one
-    taken from the folder ``licensed_by``, else ``none``. Null texts state
+    ``basis`` is ``notice`` for a licence stated in the file, ``folder`` for
+    one taken from the folder ``licensed_by``, else ``none``. The first SPDX
+    tag decides (``score`` 1; GNU licences without ``-only`` or
+    ``-or-later``), then the nearest full licence text, then the nearest
+    notice of the whole text (``score`` is the cosine). A licence with
+    several versions is told only where its version is named. Null texts state
     nothing; files without a path inherit nothing. Where a folder has several
     licence files the best match covers it, the first by name among equals.
     """
     text = F.when(F.col(text_col).rlike(NOTICE), F.col(text_col))
-    lines = F.array_distinct(F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE)))
-    rows = stage(files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), lines.alias("lines")), "license-notices")
-    stated = rows.select("id", "path", F.explode("lines").alias("notice"))
-    stated = stated.join(notice_licenses(stated), "notice").groupBy("id", "path").agg(
-        F.min(F.struct((-F.col("score")).alias("rank"), F.col("license"))).alias("own"))
-    own = stage(rows.select("id", "path").join(
-        stated.withColumnsRenamed({"id": "own_id", "path": "own_path"}),
-        F.col("id").eqNullSafe(F.col("own_id")) & F.col("path").eqNullSafe(F.col("own_path")), "left",
-    ).select("id", "path", _folder(F.col("path")).alias("folder"), "own"), "own-licenses")
+    plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    tag = F.regexp_replace(F.regexp_extract(text, SPDX, 1), r"(GPL-[\d.]+)(-only|-or-later|\+)", "$1")
+    rows = stage(files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.monotonically_increasing_id().alias("row"),
+                              F.when(tag != "", tag).alias("tag"), plain.alias("words")), "license-notices")
+    stated = stated_licenses(rows.filter("tag IS NULL AND words IS NOT NULL").select("row", "words"))
+    stated = stated.groupBy("row").agg(F.min(F.struct(
+        (~F.col("full")).alias("part"), (-F.col("score")).alias("rank"), (-F.col("length")).alias("shortness"), F.col("license"))).alias("found"))
+    tagged = F.struct(F.lit(False).alias("part"), F.lit(-1.0).alias("rank"), F.lit(0).alias("shortness"), F.col("tag").alias("license"))
+    own = stage(rows.select("id", "path", "row", "tag").join(stated, "row", "left").select(
+        "id", "path", _folder(F.col("path")).alias("folder"), F.when(F.col("tag").isNotNull(), tagged).otherwise(F.col("found")).alias("own")), "own-licenses")
 
     covering = own.filter(F.col("own").isNotNull() & F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE))
     covered = covering.groupBy("folder").agg(F.min("own").alias("own")).select("folder", F.col("own.license").alias("license"))

@@ -8,6 +8,7 @@ import collections
 import hashlib
 import itertools
 import os
+import pathlib
 import random
 import re
 
@@ -174,6 +175,30 @@ def test_licenses_are_stated_or_inherited(spark):
         4: ("GPL-3.0", "notice", None), 5: (None, "none", None), 6: (None, "none", None), 7: ("MIT", "folder", "p")}
 
 
+def test_licenses_of_headers_and_whole_texts(spark):
+    gnu = """# This file is part of Foo.
+# Foo is free software; you can redistribute it and/or modify
+# it under the terms of the GNU %s Public License as published by
+# the Free Software Foundation; either version %s of the License, or
+# (at your option) any later version.
+import os"""
+    full = {name: (pathlib.Path(licenses.__file__).with_name("license_texts") / f"{name}.txt").read_text() for name in licenses.TEXTS}
+    cases = [
+        ("Copyright (c) 2020 Foo Corp. Released under the MIT License.", "MIT"),
+        ("Copyright 2021 Foo Inc. Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("// SPDX-License-Identifier: MIT\nint x;", "MIT"), ("/* SPDX-License-Identifier: (GPL-2.0-only OR Zlib) */", "(GPL-2.0 OR Zlib)"),
+        ("We wrote this tool last winter for our own use, and it is now distributed under the MIT license, so take it and enjoy it.", "MIT"),
+        ("You may use it under the\n * Apache License,\n * Version 2.0, or not at all", "Apache-2.0"), ("Licensed under the Apache License, Version 1.1.", None),
+        (gnu % ("General", "2"), "GPL-2.0"), (gnu % ("General", "3"), "GPL-3.0"), (gnu % ("Lesser General", "2.1"), "LGPL-2.1"),
+        ("Distributed under the GNU GPL v3.", "GPL-3.0"), ("Licensed under the LGPL version 2.1", "LGPL-2.1"), ("Licensed under the Foo License.", None),
+        *((text, name) for name, text in full.items()),
+        *(("Copyright (c) 2019, Foo\n\n" + text.replace("\n", "\n * ") + "\nint main() { return 0; }\n" * 300, name) for name, text in full.items()),
+    ]
+    files = [(i, f"{i}/x", text) for i, (text, _) in enumerate(cases)]
+    got = by_id(licenses.scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")))
+    assert [(text[:60], got[i].license) for i, (text, _) in enumerate(cases)] == [(text[:60], license) for text, license in cases]
+
+
 # -- tokens ------------------------------------------------------------------
 
 def test_packing_keeps_every_token_once(spark):
