@@ -40,6 +40,11 @@ _ASIDE = frozenset("nav footer aside form script style noscript template button
 _ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog disqus footer login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo
     promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Those of readers' comments, which can be longer than the article.
+_COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+#: Words that may go with them in one name, as in ``site-footer``; others, as in ``has-sidebar``, make it the name of something else.
+_PART_NAMES = frozenset("""area article bar block bottom box button buttons container content desktop entry global google header icons inner item items left
+    links list main mobile page panel post posts primary right secondary section site slot sticky sub text thread top unit wrap wrapper""".split())
 _MAIN = frozenset(("article", "main"))
 #: An open element of the first kind ends where one of the second begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -48,25 +53,58 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td
 class _Block:
     """A run of text within one block element: its elements from the root, tag path and parts."""
 
-    __slots__ = ("elements", "linked", "parts", "path", "text")
+    __slots__ = ("elements", "linked", "named", "parts", "path", "text")
 
-    def __init__(self, elements: tuple, path: str):
-        self.elements, self.path, self.parts, self.linked = elements, path, [], 0
+    def __init__(self, elements: tuple, path: str, named: tuple):
+        self.elements, self.path, self.named, self.parts, self.linked = elements, path, named, [], 0
 
 
 def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
     if tag in _ASIDE or tag == "header" and not in_main:
         return True
-    if tag in _MAIN or tag in ("body", "html") or "=" not in attributes and "hidden" not in attributes:
-        return False
-    names = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
-    return bool(names & _ASIDE_NAMES) or "header" in names and not in_main or bool(_HIDDEN.search(attributes))
+    return tag not in _MAIN and tag not in ("body", "html") and bool(_HIDDEN.search(attributes))
+
+
+def _aside_name(tag: str, attributes: str, in_main: bool) -> frozenset[str]:
+    """The words of the first class, id or role that as a whole names a part beside the content."""
+    if tag in _MAIN or tag in ("body", "html") or "=" not in attributes:
+        return frozenset()
+    known = _ASIDE_NAMES if in_main else _ASIDE_NAMES | {"header"}
+    for m in _NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").split():
+            words = frozenset(w.lower() for w in _WORD.findall(name))
+            if words & known and words <= known | _PART_NAMES:
+                return words
+    return frozenset()
+
+
+def _without_named_asides(blocks: list[_Block], named: dict[int, frozenset[str]], mains: list[tuple]) -> list[_Block]:
+    """``blocks`` outside the elements of ``named``, but for those that hold the content in spite of their name.
+
+    Such an element has no ``<article>`` or ``<main>`` outside it and most of
+    the page's scored text in it; if it is named for comments, there is also
+    no other text to choose from. ``mains`` has the named elements around
+    each ``<article>`` and ``<main>``.
+    """
+    maybe = set(named).intersection(*mains)
+    if maybe and any(b.named for b in blocks):
+        scores = content_scores(blocks)
+        if not any(scores):
+            scores = [len(b.text) for b in blocks]
+        total, inside, only_named = sum(scores), defaultdict(float), all(b.named for b in blocks)
+        for b, s in zip(blocks, scores, strict=True):
+            for n in b.named:
+                inside[n] += s
+        maybe = {n for n in maybe if 2 * inside[n] > total and (only_named or not named[n] & _COMMENT_NAMES)}
+    return [b for b in blocks if maybe.issuperset(b.named)]
 
 
 def readable_blocks(page: str) -> list[_Block]:
     """The page's blocks of text in order, without the parts that are never content."""
     blocks: list[_Block] = []
-    stack: list[tuple[str, int, bool]] = []  # tag, number of the element, whether aside
+    stack: list[tuple[str, int, bool, tuple]] = []  # tag, number of the element, whether aside, numbers of the elements around with an aside's name
+    named: dict[int, frozenset[str]] = {}
+    mains: list[tuple] = []
     block, number, at, size = None, 0, 0, len(page)
 
     def put(text: str) -> None:
@@ -76,7 +114,7 @@ def readable_blocks(page: str) -> list[_Block]:
                 if not text.strip():
                     return
                 boxes = [e for e in stack if e[0] not in _INLINE]
-                blocks.append(block := _Block(tuple(boxes), "/".join(e[0] for e in boxes)))
+                blocks.append(block := _Block(tuple(boxes), "/".join(e[0] for e in boxes), stack[-1][3] if stack else ()))
             block.parts.append(text)
             block.linked += len(text) * any(e[0] == "a" for e in stack)
 
@@ -108,11 +146,18 @@ def readable_blocks(page: str) -> list[_Block]:
             at = end.end() if end else size
             continue
         number += 1
-        aside = bool(stack and stack[-1][2]) or _is_aside(tag, m[3], any(e[0] in _MAIN for e in stack))
-        stack.append((tag, number, aside))
+        in_main = any(e[0] in _MAIN for e in stack)
+        aside = bool(stack and stack[-1][2]) or _is_aside(tag, m[3], in_main)
+        around = stack[-1][3] if stack else ()
+        if not aside and (name := _aside_name(tag, m[3], in_main)):
+            named[number] = name
+            around = (*around, number)
+        if tag in _MAIN and not aside:
+            mains.append(around)
+        stack.append((tag, number, aside, around))
     for b in blocks:
         b.text = " ".join(html.unescape("".join(b.parts)).split())
-    return [b for b in blocks if b.text]
+    return _without_named_asides([b for b in blocks if b.text], named, mains)
 
 
 def _smooth(values: list[float]) -> list[float]:

@@ -265,6 +265,12 @@ def test_main_text(spark, page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "layout with-comments", "sidebar", "comments"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_within_an_element_named_like_an_aside(name, tag):
+    assert html_text.main_text(f'<body><div class="{name}"><{tag}>{STORY}</{tag}><div class="site-footer">All rights, as ever.</div></div></body>') == TEXT
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a b/", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "u", None), (4, "u", ""), (5, "u", "é" * 90_000)]
     pages += [(i, f"http://x/{i}", f"<html><body><p>page number {i}</p></body></html>" * 3) for i in range(10, 90)]
