@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from statistics import pstdev
 
@@ -178,6 +178,11 @@ def content_scores(blocks: list[_Block]) -> list[float]:
     return [t * p for t, p in zip(texts, marks, strict=True)]
 
 
+def _surroundings(block: _Block, held: Counter) -> set[tuple]:
+    """The elements around ``block`` that hold other blocks too, so that its heading and neighbours are among theirs."""
+    return {e for e in block.elements if held[e] > 1}
+
+
 def main_text(page: str | None) -> str:
     """The main text of ``page``, its blocks joined by line feeds; empty if there is none."""
     blocks = readable_blocks(page or "")
@@ -185,12 +190,13 @@ def main_text(page: str | None) -> str:
         return ""
     scores = content_scores(blocks)
     content = [b for b, s in zip(blocks, scores, strict=True) if s >= min(pstdev(scores), max(scores))]
+    held = Counter(e for b in blocks for e in b.elements)
     regions = {next((e[1] for e in b.elements if e[0] in _MAIN), None) for b in content}
     if any(e[0] in _MAIN for b in blocks for e in b.elements):
         regions = regions - {None} or {e[1] for b in blocks for e in b.elements if e[0] in _MAIN}
         kept = [b for b in blocks if any(e[1] in regions for e in b.elements)]
     else:
-        shared = set.intersection(*[set(b.elements) for b in content])
+        shared = set.intersection(*[_surroundings(b, held) for b in content])
         kept = [b for b in blocks if shared <= set(b.elements) and (b in content or 2 * b.linked < len(b.text))]
     return "\n".join([b.text for b in kept])
 

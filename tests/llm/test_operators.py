@@ -265,6 +265,11 @@ def test_main_text(spark, page, text):
     assert html_text.main_text(page) == text
 
 
+def test_main_text_keeps_the_heading_of_a_single_paragraph():
+    long = "A long sentence, with marks. " * 10
+    assert html_text.main_text(f"<div><h1>Title of the story</h1><p>{long}</p></div>") == f"Title of the story\n{long.strip()}"
+
+
 @pytest.mark.parametrize("name", ["has-sidebar", "layout with-comments", "sidebar", "comments"])
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_main_text_within_an_element_named_like_an_aside(name, tag):
