@@ -4,8 +4,9 @@ Text nodes that share a path of tags from the root share a role: paragraphs
 of an article carry long, punctuated text, menu entries short words without
 a stop. Text length and punctuation are averaged per tag path, smoothed in
 page order and fused into one score; nodes above the page's threshold mark
-where the content is. Everything readable in that part of the page is then
-kept, so short paragraphs and headings are not lost.
+where the content is. What surrounds them, in the same ``<article>`` or
+``<main>`` if there is one, is kept too unless it is mostly links, so short paragraphs
+and headings are not lost.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ _COMMENT_NAMES = frozenset("comment comments disqus replies".split())
 _PART_NAMES = frozenset("""area article bar block bottom box button buttons container content desktop entry global google header icons inner item items left
     links list main mobile page panel post posts primary right secondary section site slot sticky sub text thread top unit wrap wrapper""".split())
 _MAIN = frozenset(("article", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An open element of the first kind ends where one of the second begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
@@ -189,15 +191,25 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     scores = content_scores(blocks)
-    content = [b for b, s in zip(blocks, scores, strict=True) if s >= min(pstdev(scores), max(scores))]
+    least = min(pstdev(scores), max(scores))
+    content = {b: s for b, s in zip(blocks, scores, strict=True) if s >= least}
     held = Counter(e for b in blocks for e in b.elements)
-    regions = {next((e[1] for e in b.elements if e[0] in _MAIN), None) for b in content}
-    if any(e[0] in _MAIN for b in blocks for e in b.elements):
-        regions = regions - {None} or {e[1] for b in blocks for e in b.elements if e[0] in _MAIN}
-        kept = [b for b in blocks if any(e[1] in regions for e in b.elements)]
-    else:
-        shared = set.intersection(*[_surroundings(b, held) for b in content])
-        kept = [b for b in blocks if shared <= set(b.elements) and (b in content or 2 * b.linked < len(b.text))]
+    main_of = {b: next((e for e in b.elements if e[0] in _MAIN), None) for b in blocks}
+    regions = {main_of[b] for b in content} - {None}
+    loose = [b for b in content if main_of[b] is None]
+    # Content outside <article> and <main> brings its surroundings along only where it is the greater part.
+    shared = None
+    if loose and (not regions or 2 * sum(content[b] for b in loose) > sum(content.values())):
+        shared = set.intersection(*[_surroundings(b, held) for b in loose])
+    chosen = {e for b in content for e in b.elements}
+
+    def belongs(b: _Block) -> bool:
+        if any(e[0] == "article" and e not in chosen for e in b.elements):
+            return False  # a teaser
+        near = main_of[b] in regions or shared is not None and shared.issubset(b.elements)
+        return near and (2 * b.linked < len(b.text) or b.elements[-1:] and b.elements[-1][0] in _HEADINGS)
+
+    kept = [b for b in blocks if b in content or belongs(b)]
     return "\n".join([b.text for b in kept])
 
 

@@ -265,6 +265,16 @@ def test_main_text(spark, page, text):
     assert html_text.main_text(page) == text
 
 
+def test_main_text_is_chosen_by_scores_beside_and_within_articles():
+    story = "<h1>Title</h1>" + "<p>A long sentence, with marks, of the story. And one more, as long as that.</p>" * 5
+    text = "\n".join(["Title"] + ["A long sentence, with marks, of the story. And one more, as long as that."] * 5)
+    cards = "".join(f'<article><h3><a href="/{i}">Card {i}</a></h3><p>Read it</p></article>' for i in range(4))
+    links = "<ul>" + "<li><a href='/t'>Topic</a></li>" * 4 + "</ul>"
+    assert html_text.main_text(f"<body><div>{story}</div><div>{cards}</div></body>") == text
+    assert html_text.main_text(f"<body><main><div>{story}</div><div>{cards}</div></main></body>") == text
+    assert html_text.main_text(f"<body><article>{links}{story}</article></body>") == text
+
+
 def test_main_text_keeps_the_heading_of_a_single_paragraph():
     long = "A long sentence, with marks. " * 10
     assert html_text.main_text(f"<div><h1>Title of the story</h1><p>{long}</p></div>") == f"Title of the story\n{long.strip()}"
