@@ -28,18 +28,24 @@ _SPAN = 1 + max(MASKS[0])
 SEEDS_PER_BLOCK = 500_000
 
 
+#: A letter of a script written without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def word_hashes(text: Column) -> Column:
-    """A hash of each word (letters and digits, in lower case)."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """A hash of each word (letters and digits, in lower case); in scripts written without spaces each letter is a word."""
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(F.coalesce(text, F.lit("")))
+    words = F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def seeds(words: Column) -> Column:
-    """The hash of ``words`` under every mask at every position where it fits, mask by mask."""
+    """The hash of ``words`` under every mask at every position where it fits, mask by mask; of fewer words, one of them all."""
     def under(k: int, mask: tuple[int, ...]) -> Column:
         return F.transform(positions(0, F.size(words) - max(mask)), lambda i: F.xxhash64(F.lit(k), *[F.get(words, i + m) for m in mask]))
 
-    return F.concat(*[under(k, mask) for k, mask in enumerate(MASKS)])
+    whole = F.array(F.xxhash64(F.lit(len(MASKS)), words))
+    return F.when(F.size(words).between(1, _SPAN - 1), whole).otherwise(F.concat(*[under(k, mask) for k, mask in enumerate(MASKS)]))
 
 
 def placed_seeds(texts: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def placed_seeds(texts: DataFrame) -> DataFrame:
 
     The seeds are a column of their own before they are unfolded: so the rows
     stay within generated code and do not copy ``words`` until one matches.
-    A text without seeds gives one null: the optimizer would otherwise test
+    A text without words gives one null: the optimizer would otherwise test
     for it below the projection and compute every word again for each seed.
     """
     rows = texts.withColumn("seeds", seeds(F.col("words"))).select(*texts.columns, F.posexplode_outer("seeds").alias("place", "seed"))
@@ -66,7 +72,8 @@ def _overlaps(words: Column, item: Column, at: Column, item_at: Column) -> Colum
     first = F.greatest(F.lit(0), item_at + _SPAN - length, -shift)
     last = F.least(item_at, F.size(item) - length, F.size(words) - length - shift)
     same = lambda start: F.size(F.filter(positions(start, length), lambda i: F.get(words, i + shift) == F.get(item, i)))
-    return F.exists(positions(first, last - first + 1), lambda start: same(start) >= length - allowed)
+    alike = F.exists(positions(first, last - first + 1), lambda start: same(start) >= length - allowed)
+    return F.when(F.size(item) < _SPAN, words == item).otherwise(alike)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -76,9 +83,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Returns ``id_col, item_col, first_word, last_word``: the words of the
     text between which seeds of the item were confirmed. A passage counts if
     13 words in a row agree but for at most two replaced ones. Items of 7 to
-    12 words count if they occur whole and unchanged; shorter ones are too
-    common to tell anything and match nothing, nor do null texts. Case and
-    punctuation do not matter.
+    12 words count if they occur whole and unchanged. Shorter ones are too
+    common within texts to tell anything and count if they are the whole
+    text. Null texts match nothing. Case and punctuation do not matter, and
+    in scripts written without spaces every letter counts as a word.
     """
     items = benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("words"))
     # Each seed takes along only the words that a stretch around it can reach, so a block's size is bounded however long the items are.
@@ -93,10 +101,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     for block in range(blocks):
         part = item_seeds.filter(F.pmod("seed", F.lit(blocks)) == block) if blocks > 1 else item_seeds
         hits = evaluate_once(placed.join(F.broadcast(part), "seed"))
-        hits = hits.filter(_overlaps(F.col("words"), F.col("item_words"), F.col("at"), F.col("item_at"))).select("id", "item", "at")
+        hits = hits.filter(_overlaps(F.col("words"), F.col("item_words"), F.col("at"), F.col("item_at"))).select(
+            "id", "item", "at", (F.col("at") + F.least(F.size("words"), F.lit(_SPAN)) - 1).alias("last"))
         found = hits if found is None else found.union(hits)
     return found.groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(
-        F.min("at").alias("first_word"), (F.max("at") + _SPAN - 1).alias("last_word"))
+        F.min("at").alias("first_word"), F.max("last").alias("last_word"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

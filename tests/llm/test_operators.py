@@ -160,6 +160,14 @@ def test_masks_find_every_allowed_pattern_of_substitutions():
         assert any(not {at + m for m in mask} & set(changed) for mask in decontamination.MASKS for at in range(size - max(mask)))
 
 
+def test_short_items_and_scripts_without_spaces_are_searched(spark):
+    items = [(1, "Who wrote it?"), (2, "水在标准大气压下的沸点是多少摄氏度"), (3, "น้ำเดือดที่อุณหภูมิกี่องศาเซลเซียส"), (4, "空はなぜ青い")]
+    texts = ["who wrote IT", "But who wrote it?", "问题：水在标准大气压下的沸点是多少摄氏度？答案是一百。", "ถาม น้ำเดือดที่อุณหภูมิกี่องศาเซลเซียส ตอบ", "空はなぜ青い？", "今天天气很好，我们去公园散步吧，然后回家。"]
+    found = decontamination.benchmark_overlaps(docs_df(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (2, 2), (3, 3), (4, 4)}
+    assert next((r.first_word, r.last_word) for r in found if r.doc_id == 0) == (0, 2)
+
+
 # -- licences ----------------------------------------------------------------
 
 def test_licenses_are_stated_or_inherited(spark):
