@@ -76,7 +76,7 @@ def frequent_words(docs: DataFrame, text_col: str = "text", table_words: int = 2
     sketches = words.groupBy(F.floor(F.spark_partition_id() / 64).alias("part")).agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
     sketches = sketches.groupBy(F.floor(F.col("part") / 64).alias("part")).agg(merged)
     # By a key, even here: without one, a partition without words would send on an empty sketch, which Spark cannot write.
-    top = sketches.groupBy(F.lit(0)).agg(merged).select(F.expr(f"approx_top_k_estimate(sketch, {table_words})").alias("top"))
+    top = sketches.groupBy(F.lit("all")).agg(merged).select(F.expr(f"approx_top_k_estimate(sketch, {table_words})").alias("top"))
     return [r["item"] for r in top.select(F.inline("top")).select("item").collect()]
 
 
