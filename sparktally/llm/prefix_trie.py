@@ -25,6 +25,8 @@ from sparktally.llm.common import stage
 
 #: Bytes of a turn's id.
 TURN_BYTES = 16
+#: Consecutive ids that are put in order together.
+_SPAN = 4096
 NO_ENDS = hashlib.sha256(b"").hexdigest()
 _KEYS = "key binary, sizes array<int>, n long, least long, ends_sha256 string"
 _NODES = ("conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_bytes long, "
@@ -202,24 +204,31 @@ def _conversation_keys(turns: DataFrame, ids: DataFrame | None) -> DataFrame:
 
 
 def _distinct_keys(keys: DataFrame) -> DataFrame:
-    """Each distinct key once, with the number, the least and a digest of its conversations."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = sizes = digest = None
-        n = least = 0
+    """Each distinct key once, with the number, the least and a digest of its conversations.
+
+    A very common key's ids are put in order in spans of :data:`_SPAN` by many
+    tasks; only the digest runs over them one after the other.
+    """
+    written = F.array_join(F.transform(F.sort_array(F.collect_list("conv")), lambda c: c.cast("string")), ",")
+    spans = keys.groupBy("key", F.floor(F.col("conv") / _SPAN).alias("span")).agg(
+        F.first("sizes").alias("sizes"), F.count(F.lit(1)).alias("n"), F.min("conv").alias("least"), written.alias("ids"))
+    columns = [c.split()[0] for c in _KEYS.split(", ")]
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        row = digest = None
         for b in batches:
             out = []
-            for conv, key, its_sizes in zip(b["conv"].tolist(), b["key"], b["sizes"], strict=True):
-                if key != last:
-                    if last is not None:
-                        out.append((last, sizes, n, least, digest.hexdigest()))
-                    last, sizes, n, least, digest = key, its_sizes, 0, conv, hashlib.sha256()
-                digest.update(b"%s%d" % (b"," * (n > 0), conv))
-                n += 1
-            yield pd.DataFrame(out, columns=["key", "sizes", "n", "least", "ends_sha256"])
-        if last is not None:
-            yield pd.DataFrame([(last, sizes, n, least, digest.hexdigest())], columns=["key", "sizes", "n", "least", "ends_sha256"])
-
-    return keys.repartition("key").sortWithinPartitions("key", "conv").mapInPandas(count, _KEYS)
+            for key, sizes, n, least, ids in zip(b["key"], b["sizes"], b["n"].tolist(), b["least"].tolist(), b["ids"], strict=True):
+                if row is None or key != row[0]:
+                    out += [(*row, digest.hexdigest())] if row else []
+                    row, digest = [key, sizes, 0, least], hashlib.sha256()
+                digest.update((ids if not row[2] else "," + ids).encode())
+                row[2] += n
+            yield pd.DataFrame(out, columns=columns)
+        if row:
+            yield pd.DataFrame([(*row, digest.hexdigest())], columns=columns)
+
+    return spans.repartition("key").sortWithinPartitions("key", "span").mapInPandas(join, _KEYS)
 
 
 def conversation_trie(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text",

@@ -32,7 +32,7 @@ def plain(talks):
 def test_equals_a_plain_count(spark, partitions):
     rnd = random.Random(partitions)
     talks = {c: [(rnd.choice(["user", "assistant", ""]), rnd.choice(["", "hi", "hé", "no"])) for _ in range(rnd.randrange(6))] for c in range(300)}
-    talks |= {c: talks[7] for c in range(1000, 1100)} | {2000: [("user", "on and on")] * 70, 2001: [("user", "on and on")] * 40}
+    talks |= {c: talks[7] for c in range(4050, 4150)} | {2000: [("user", "on and on")] * 70, 2001: [("user", "on and on")] * 40}
     rows = [(c, n or None, r or None, t or None, "x", 1) for c, turns in talks.items() for n, (r, t) in enumerate(turns)] + [(None, 1, "user", "lost", "x", 1)]
     rnd.shuffle(rows)
     ids = spark.createDataFrame([(c,) for c in talks], "conv_id long")
