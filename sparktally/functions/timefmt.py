@@ -31,11 +31,6 @@ def ms_to_timestamp(ms: Column) -> Column:
     return F.when(ms.between(-_MAX_TS_MS, _MAX_TS_MS), F.timestamp_millis(ms))
 
 
-def timestamp_to_ms(ts: Column) -> Column:
-    """A ``TIMESTAMP`` to epoch milliseconds (truncating microseconds)."""
-    return F.unix_millis(ts)
-
-
 def _utc_wall_clock(ms: Column) -> Column:
     return F.timestamp_add("MILLISECOND", ms, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
 

@@ -13,7 +13,7 @@ batch lets the same rules be replayed over the archived topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.functions.fields import strict_long
@@ -28,8 +28,13 @@ ALLOWED_LATENESS_MIN = 120
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``msg_id``: later deliveries of an id are ignored."""
-    return messages.dropDuplicates(["msg_id"])
+    """The first delivery of every ``msg_id``; later ones are ignored."""
+    return messages.groupBy("msg_id").agg(first_delivery(messages).alias("first")).select("first.*")
+
+
+def first_delivery(messages: DataFrame) -> Column:
+    """The row that reached the topic first, as a struct; of equal times, that with the least payload."""
+    return F.min_by(F.struct(*messages.columns), F.struct("published_at", "payload"))
 
 
 def redeliveries(messages: DataFrame) -> DataFrame:
@@ -81,22 +86,10 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def arrival_bucket(seconds: float = 1.0):
-    """Bucket of arrival time used to spread the watermark scan."""
-    return F.floor(F.unix_micros("published_at") / int(seconds * 1_000_000))
-
-
-def with_arrival_watermark(accepted: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
+def with_arrival_watermark(accepted: DataFrame) -> DataFrame:
     """Add ``watermark_ms``: the largest ``ts_ms`` among accepted messages that
-    arrived earlier (null for the first message).
-
-    The scan is cut into arrival buckets; only the per-bucket maxima are
-    ordered globally, so the work spreads over all tasks.
-    """
-    return running_max_before(
-        accepted, (), arrival_bucket(bucket_seconds), [F.col("published_at"), F.col("msg_id")], "ts_ms",
-        "watermark_ms",
-    )
+    arrived earlier (null for the first message)."""
+    return running_max_before(accepted, ["published_at", "msg_id"], "ts_ms", "watermark_ms")
 
 
 def with_window_end(df: DataFrame, minutes: float) -> DataFrame:

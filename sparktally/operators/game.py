@@ -95,16 +95,11 @@ def game_parse_rejects(lines: DataFrame) -> DataFrame:
 # Totals
 # --------------------------------------------------------------------------
 
-def key_by(events: DataFrame, key: str) -> DataFrame:
-    """``(key, score)`` pairs: ``"team"`` selects the team, any other name the user."""
-    name = "team" if key == "team" else "user"
-    return events.select(F.col(name), F.col("score"))
-
-
 def sum_by_key(events: DataFrame, key: str, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """64-bit score sum per key (and per ``extra_keys``, such as a window)."""
-    name = "team" if key == "team" else "user"
-    return events.groupBy(*extra_keys, name).agg(F.sum(F.col("score").cast("bigint")).alias("total_score"))
+    """64-bit score sum per ``user`` or ``team`` (and per ``extra_keys``, such as a window)."""
+    if key not in ("user", "team"):
+        raise ValueError(f"scores are summed by user or team, not {key!r}")
+    return events.groupBy(*extra_keys, key).agg(F.sum(F.col("score").cast("bigint")).alias("total_score"))
 
 
 def filter_time_range(events: DataFrame, start_ms: int, stop_ms: int) -> DataFrame:
@@ -274,7 +269,6 @@ def threshold_crossings(
     threshold: int,
     keys: tuple[str, ...],
     order: list[Column | str],
-    bucket: Column,
     value: str = "score",
 ) -> DataFrame:
     """Rows after which the running total of ``value`` per ``keys`` (in
@@ -286,7 +280,7 @@ def threshold_crossings(
     """
     if threshold <= 0:
         raise ValueError("threshold must be positive")
-    run = running_sum(events.withColumn("__v", F.col(value).cast("bigint")), keys, bucket, order, "__v", "total_score")
+    run = running_sum(events.withColumn("__v", F.col(value).cast("bigint")), keys, order, "__v", "total_score")
     # Spark's div truncates toward zero, as the milestone rule requires.
     t = int(threshold)
     return run.where(F.expr(f"(total_score - __v) div {t} < total_score div {t}")).drop("__v")

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from sparktally.operators import csvload as C
 from sparktally.operators import members as M
-from sparktally.operators.jsonconv import csv_records_to_json, member_line_to_json
+from sparktally.operators.jsonconv import csv_records_to_json, member_line_to_json, split_csv_fields
 from sparktally.session import new_work_dir
+from sparktally.sinks.jsonfiles import write_json_arrays
 from sparktally.sinks.tables import write_table_checked, write_table_overwrite, read_target
+from sparktally.sources.files import read_csv_records
 from sparktally.sources.tables import read_line_table
 
 ACTIVITY_LINES = "activity_lines"
@@ -213,16 +215,33 @@ def convert_csv_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_convert_csv_to_json(spark: SparkSession, tables_dir: str, output: str) -> None:
-    """Write ``output/lines`` (JSON lines), ``output/arrays`` (one pretty JSON
-    array per file, in line order) and ``output/rejected``."""
-    from sparktally.sinks.jsonfiles import write_json_arrays
+    """Write every record of every activity file with :func:`write_json_objects`."""
+    write_json_objects(_activity(spark, tables_dir), output)
 
-    stage = f"{output}/_records"
-    csv_records_to_json(_activity(spark, tables_dir)).write.mode("overwrite").parquet(stage)
-    recs = spark.read.parquet(stage)
+
+def convert_csv_file(spark: SparkSession, glob: str, output: str | None = None) -> DataFrame:
+    """The records of CSV files with one header, as a table of text columns named by it.
+
+    Quoted fields may hold commas, doubled quotes and line breaks. Missing
+    fields are null. With ``output``, the records are also written there as
+    JSON, see :func:`write_json_objects`.
+    """
+    records = read_csv_records(spark, glob)
+    if output:
+        write_json_objects(records, output)
+    fields = csv_records_to_json(records)
+    header = records.where("line_no = 1").select(split_csv_fields(F.col("line")).alias("names")).first()
+    return fields.where("reason IS NULL").select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(header["names"] if header else [])])
+
+
+def write_json_objects(lines: DataFrame, output: str) -> None:
+    """Write CSV records, named by their file's first, to ``output/lines`` (JSON
+    lines), ``output/arrays`` (one pretty JSON array per file, in order) and
+    ``output/rejected`` (records with more fields than names)."""
+    work = new_work_dir(lines.sparkSession, "json-records")
+    csv_records_to_json(lines).write.parquet(work)
+    recs = lines.sparkSession.read.parquet(work)
     good = recs.where(F.col("json").isNotNull())
     good.select("json").write.mode("overwrite").text(f"{output}/lines")
     write_json_arrays(good, f"{output}/arrays")
-    recs.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{output}/rejected")
+    write_table_overwrite(recs.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason"), f"{output}/rejected")

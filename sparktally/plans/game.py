@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.text import labelled_row
 from sparktally.functions.timefmt import MINUTE_MS, format_ms, ms_to_timestamp, parse_zoned_minute, window_start_ms
 from sparktally.operators import game as g
-from sparktally.sources.tables import read_line_table
+from sparktally.session import new_work_dir
+from sparktally.sinks.tables import write_table_overwrite
 from sparktally.sinks.text import write_text, write_text_per_window
+from sparktally.sources.tables import read_line_table
 
 GAME_LINES = "game_lines"
 #: Default bounds of the hourly team report (local times, both exclusive).
@@ -34,40 +36,23 @@ def game_parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.game_parse_rejects(read_line_table(spark, tables_dir, GAME_LINES))
 
 
-def run_load_game_events(spark: SparkSession, tables_dir: str, events_path: str, rejects_path: str) -> dict:
-    """Write the typed events and the quarantined lines; return the counts.
+def run_load_game_events(spark: SparkSession, tables_dir: str, events: str, rejects: str) -> dict[str, int]:
+    """Write the typed events to the table ``events`` and the invalid lines, with
+    their reason, to ``rejects``; return how many lines were read, loaded and rejected.
 
-    The lines are parsed once; the counts come from an ``observe`` on the
-    same scan, so no extra pass is made.
+    The lines are parsed once, into the work folder, and both tables are written from there.
     """
-    from pyspark.sql import Observation
-
-    lines = read_line_table(spark, tables_dir, GAME_LINES)
-    obs = Observation("game_parse")
-    parsed = g.with_event_fields(lines).observe(
-        obs,
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(F.col("reject_reason").isNull()).alias("events"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("parse_errors"),
-    )
-    parsed = parsed.withColumn("__valid", F.col("reject_reason").isNull())
-    # One pass writes both outputs: the valid rows and the rejects are two
-    # partitions of one write, then moved apart by path.
-    (
-        parsed.select(
-            "path", "line_no", "user", "team", "score", "ts_ms",
-            ms_to_timestamp(F.col("ts_ms")).alias("event_time"), "line", "reject_reason", "__valid",
-        )
-        .write.mode("overwrite").partitionBy("__valid").parquet(events_path + "/_all")
-    )
-    all_rows = spark.read.parquet(events_path + "/_all")
-    all_rows.where("__valid").select(
-        "path", "line_no", "user", "team", "score", "ts_ms", "event_time"
-    ).write.mode("overwrite").parquet(events_path + "/events")
-    all_rows.where("NOT __valid").select(
-        "path", "line_no", "line", F.col("reject_reason").alias("reason")
-    ).write.mode("overwrite").parquet(rejects_path)
-    return dict(obs.get)
+    counts = Observation("game_parse")
+    rejected = F.col("reject_reason").isNotNull()
+    work = new_work_dir(spark, "game-events")
+    g.with_event_fields(read_line_table(spark, tables_dir, GAME_LINES)).observe(
+        counts, F.count(F.lit(1)).alias("lines_read"), F.count_if(~rejected).alias("events"), F.count_if(rejected).alias("parse_errors"),
+    ).write.parquet(work)
+    parsed = spark.read.parquet(work)
+    write_table_overwrite(parsed.where(~rejected).select(
+        "path", "line_no", "user", "team", "score", "ts_ms", ms_to_timestamp(F.col("ts_ms")).alias("event_time")), events)
+    write_table_overwrite(parsed.where(rejected).select("path", "line_no", "line", F.col("reject_reason").alias("reason")), rejects)
+    return dict(counts.get)
 
 
 def user_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,8 +67,6 @@ def team_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_user_scores(spark: SparkSession, tables_dir: str, output_prefix: str) -> dict:
     """Write ``user: u, total_score: n`` text files; return the parse-error count."""
-    from pyspark.sql import Observation
-
     lines = read_line_table(spark, tables_dir, GAME_LINES)
     obs = Observation("user_scores")
     fields = g.with_event_fields(lines).observe(
@@ -263,17 +246,10 @@ def mean_session_length_batch(
 
 
 def team_milestones_batch(
-    spark: SparkSession,
-    tables_dir: str,
-    threshold: int = g.MILESTONE_THRESHOLD,
-    bucket_minutes: float = 60,
+    spark: SparkSession, tables_dir: str, threshold: int = g.MILESTONE_THRESHOLD
 ) -> DataFrame:
     """Each time a team's running total (in event-time order, then path and
     line number) passes a new multiple of ``threshold``:
     ``team, total_score, crossed_at``."""
-    events = game_events(spark, tables_dir)
-    bucket = F.floor(F.col("ts_ms") / int(bucket_minutes * MINUTE_MS))
-    crossings = g.threshold_crossings(
-        events, threshold, ("team",), [F.col("ts_ms"), F.col("path"), F.col("line_no")], bucket
-    )
+    crossings = g.threshold_crossings(game_events(spark, tables_dir), threshold, ("team",), ["ts_ms", "path", "line_no"])
     return crossings.select("team", "total_score", F.col("event_time").alias("crossed_at"))

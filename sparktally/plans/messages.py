@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.functions.timefmt import MINUTE_MS, format_ms, ms_to_timestamp, processing_time
+from sparktally.functions.timefmt import MINUTE_MS, format_ms, ms_to_timestamp, processing_time, window_start_ms
 from sparktally.operators import arrival as A
 from sparktally.operators import game as g
 from sparktally.sources.tables import read_table
@@ -38,6 +38,27 @@ def message_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.redeliveries(_messages(spark, tables_dir))
 
 
+def message_intake_counts(
+    spark: SparkSession, tables_dir: str, window_minutes: float = g.HOURLY_WINDOW_MIN, lateness_minutes: float = A.ALLOWED_LATENESS_MIN
+) -> DataFrame:
+    """What arrived in each UTC hour and what became of it: ``hour, received,
+    redelivered, bad_payload, bad_time, on_time, late, dropped``.
+
+    Only first deliveries are judged, by the rules of the team leaderboard.
+    """
+    hour = ms_to_timestamp(window_start_ms(F.unix_millis("published_at"), 60 * MINUTE_MS)).alias("hour")
+    first = A.classify_messages(A.distinct_messages(_messages(spark, tables_dir)))
+    bad = first.where("reason IS NOT NULL").select(hour, F.when(F.col("reason") == "bad_timestamp_attribute", "bad_time").otherwise("bad_payload").alias("fate"))
+    end = F.col("window_end_ms")
+    fate = F.when(A.behind("watermark_ms", end + int(lateness_minutes * MINUTE_MS)), "dropped").when(A.behind("watermark_ms", end), "late").otherwise("on_time")
+    judged = bad.unionByName(_watermarked(spark, tables_dir, window_minutes).select(hour, fate.alias("fate")))
+    fates = ("bad_payload", "bad_time", "on_time", "late", "dropped")
+    by_hour = judged.groupBy("hour").agg(F.count(F.lit(1)).alias("judged"), *[F.count_if(F.col("fate") == f).alias(f) for f in fates])
+    received = _messages(spark, tables_dir).groupBy(hour).agg(F.count(F.lit(1)).alias("received"))
+    known = received.join(by_hour, "hour", "left").na.fill(0)
+    return known.select("hour", "received", (F.col("received") - F.col("judged")).alias("redelivered"), *fates)
+
+
 def hourly_team_scores_from_messages(
     spark: SparkSession, tables_dir: str, window_minutes: float = g.HOURLY_WINDOW_MIN
 ) -> DataFrame:
@@ -111,14 +132,11 @@ def leaderboard_users(spark: SparkSession, tables_dir: str, clock=None) -> DataF
 
 
 def team_milestones(
-    spark: SparkSession, tables_dir: str, threshold: int = g.MILESTONE_THRESHOLD, clock=None,
-    bucket_minutes: float = 60,
+    spark: SparkSession, tables_dir: str, threshold: int = g.MILESTONE_THRESHOLD, clock=None
 ) -> DataFrame:
     """Each time a team's running total, in arrival order, passes a new
     multiple of ``threshold``: ``team, total_score, processing_time``."""
-    acc = accepted(spark, tables_dir)
-    bucket = F.floor(F.unix_millis("published_at") / int(bucket_minutes * MINUTE_MS))
-    crossings = g.threshold_crossings(acc, threshold, ("team",), [F.col("published_at"), F.col("msg_id")], bucket)
+    crossings = g.threshold_crossings(accepted(spark, tables_dir), threshold, ("team",), ["published_at", "msg_id"])
     return crossings.select("team", "total_score", processing_time(clock).alias("processing_time"))
 
 
@@ -128,17 +146,13 @@ def team_milestones_per_window(
     threshold: int = g.MILESTONE_THRESHOLD,
     window_minutes: float = g.HOURLY_WINDOW_MIN,
     clock=None,
-    bucket_minutes: float = 5,
 ) -> DataFrame:
     """Threshold crossings of running team totals that restart in every
     window; messages arriving after the watermark passed their window's end
     are dropped: ``team, window_start, total_score, processing_time``."""
     w = _watermarked(spark, tables_dir, window_minutes)
     kept = w.where(~A.behind("watermark_ms", F.col("window_end_ms")))
-    bucket = F.floor(F.unix_millis("published_at") / int(bucket_minutes * MINUTE_MS))
-    crossings = g.threshold_crossings(
-        kept, threshold, ("team", "window_ms"), [F.col("published_at"), F.col("msg_id")], bucket
-    )
+    crossings = g.threshold_crossings(kept, threshold, ("team", "window_ms"), ["published_at", "msg_id"])
     return crossings.select(
         "team", format_ms(F.col("window_ms")).alias("window_start"), "total_score",
         processing_time(clock).alias("processing_time"),

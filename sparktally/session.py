@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and recommended settings."""
+"""The shared work folder of a session."""
 
 from __future__ import annotations
 
@@ -6,16 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings the jobs are designed for. AQE re-plans joins and coalesces
-#: shuffle partitions at run time; skew-join splitting guards hot keys.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -35,14 +25,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root."""
     return f"{checkpoint_root(spark)}/sparktally/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the recommended settings on a running session."""
-    for key, value in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            # Static settings (the state store provider) can only be set at
-            # session start; keep whatever the session was built with.
-            pass

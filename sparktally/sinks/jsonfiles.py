@@ -8,19 +8,14 @@ from pyspark.sql import functions as F
 from sparktally.operators.jsonconv import json_object_pretty
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """One JSON object per line (``df.write.json``)."""
-    df.write.mode("overwrite").json(path)
-
-
 def write_json_arrays(records: DataFrame, path: str) -> None:
     """One pretty-printed JSON array per source file.
 
     ``records`` has ``path, line_no, names, fields``. Each file's array is
     written as text lines into its own folder (``file=<path>``): an opening
     bracket, one pretty object per record in line order (a comma after all
-    but the last), and a closing bracket. Records stream through a sort
-    within each file's partition; no file is ever gathered into one value.
+    but the last), and a closing bracket. A large file's records are written by
+    several tasks, whose part files follow each other in the order of their names.
     """
     last = records.groupBy("path").agg(F.max("line_no").alias("__last"))
     body = records.join(last, "path").select(
@@ -36,7 +31,7 @@ def write_json_arrays(records: DataFrame, path: str) -> None:
     closing = files.select("path", F.lit(float("inf")).alias("__pos"), F.lit("]").alias("value"))
     (
         body.unionByName(opening).unionByName(closing)
-        .repartition("path")
+        .repartitionByRange("path", "__pos")
         .sortWithinPartitions("path", "__pos")
         .select(F.col("path").alias("file"), "value")
         .write.mode("overwrite").partitionBy("file").text(path)

@@ -1,4 +1,4 @@
-"""Table sinks: overwrite, append, and overwrite with a schema check.
+"""Table sinks: overwrite, append, append by a stream's batches, and overwrite with a schema check.
 
 A target is either a catalog table name (``db.table``) or a folder path
 (anything containing ``/``), written as Parquet.
@@ -7,6 +7,7 @@ A target is either a catalog table name (``db.table``) or a folder path
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -45,6 +46,21 @@ def write_table_append(df: DataFrame, target: str) -> None:
         df.write.mode("append").saveAsTable(target)
 
 
+def write_table_batch(df: DataFrame, target: str, batch_id: int) -> None:
+    """Append the rows of a stream's micro-batch, with its number in ``batch_id``.
+
+    The rows replace those that an earlier attempt of the same batch left, so
+    a batch that is run again after a failure has no row twice.
+    """
+    if _is_path(target):
+        df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={int(batch_id)}")
+        return
+    if not table_exists(df.sparkSession, target):
+        df.limit(0).withColumn("batch_id", F.lit(0).cast("bigint")).write.mode("ignore").partitionBy("batch_id").saveAsTable(target)
+    columns = [c for c in df.sparkSession.table(target).columns if c != "batch_id"]
+    df.sparkSession.sql(f"INSERT OVERWRITE TABLE {target} PARTITION (batch_id = {int(batch_id)}) SELECT * FROM {{rows}}", rows=df.select(columns))
+
+
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 

@@ -55,12 +55,39 @@ def read_text_lines(spark: SparkSession, glob: str) -> DataFrame:
     return number_lines(_text_lines(spark.read.text(glob)))
 
 
-def read_csv_with_header(spark: SparkSession, glob: str, multi_line: bool = False) -> DataFrame:
-    """Quote-aware CSV with names from the header line and every value text."""
-    return (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-        .option("inferSchema", False).csv(glob)
-    )
+def read_csv_records(spark: SparkSession, glob: str) -> DataFrame:
+    """One row per record of the CSV files matching ``glob``: ``path, line_no, line``.
+
+    A record ends at a line break outside double quotes, so its ``line`` may
+    hold several; ``line_no`` counts records. Everything else is left as it
+    is, but for a leading byte-order mark and the carriage return of a
+    record's own line break.
+
+    A large file is read in parts. Whether a part begins within quotes, and
+    with which record, follows from the number of quotes in all parts before
+    it. Each part therefore counts its records for either case, and the small
+    table of parts tells which case holds.
+    """
+    part = Window.partitionBy("path", "block").orderBy("id")
+    before, upto = part.rowsBetween(Window.unboundedPreceding, -1), part.rowsBetween(Window.unboundedPreceding, 0)
+    # Quotes need no decoding, and splitting at line feeds alone keeps carriage returns.
+    lines = spark.read.option("lineSep", "\n").text(glob).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    counted = lines.withColumn("quotes", quotes.cast("long")).withColumn("odd", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
+    work = new_work_dir(spark, "csv-lines")
+    counted.select("*", *[F.count_if(F.col("odd") == p).over(upto).alias(f"begun{p}") for p in (0, 1)]).write.parquet(work)
+    written = spark.read.parquet(work)
+
+    parts = written.groupBy("path", "block").agg(F.sum("quotes").alias("quotes"), F.max("begun0").alias("begun0"), F.max("begun1").alias("begun1"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    within = parts.withColumn("within", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+    begun = F.when(F.col("within") == 0, F.col("begun0")).otherwise(F.col("begun1"))
+    known = within.select("path", "block", "within", F.coalesce(F.sum(begun).over(earlier), F.lit(0)).alias("earlier"))
+    numbered = written.join(known, ["path", "block"]).select("path", (F.col("earlier") + begun).alias("line_no"), F.struct("block", "id", "line").alias("part"))
+    record = F.array_join(F.transform(F.array_sort(F.collect_list("part")), lambda p: p["line"]), "\n")
+    return numbered.groupBy("path", "line_no").agg(F.regexp_replace(F.when(F.col("line_no") == 1, strip_bom(record)).otherwise(record), r"\r\z", "").alias("line"))
 
 
 def watch_text_files(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:

@@ -28,21 +28,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparktally.sinks.tables import read_target, write_table_batch
+
 CLOCK_SCHEMA = T.StructType([T.StructField("clock_ms", T.LongType(), True)])
 
 
 class StatefulBatches:
     """State and outputs of a ``foreachBatch`` job under ``state_dir``."""
 
-    def __init__(self, state_dir: str):
+    def __init__(self, state_dir: str, tables: dict[str, str] | None = None):
         self.state_dir = state_dir.rstrip("/")
+        self.tables = tables or {}
 
     # -- paths ---------------------------------------------------------------
     def _dir(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
-    def output_dir(self, output: str) -> str:
-        return self._dir(f"out/{output}")
+    def output_target(self, output: str) -> str:
+        return self.tables.get(output) or self._dir(f"out/{output}")
 
     # -- batches -------------------------------------------------------------
     def committed_before(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
@@ -76,7 +79,7 @@ class StatefulBatches:
         return df.sparkSession.read.parquet(path)
 
     def write_output(self, df: DataFrame, output: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.output_dir(output)}/batch_id={batch_id}")
+        write_table_batch(df, self.output_target(output), batch_id)
 
     def commit(self, spark: SparkSession, batch_id: int, clock_ms: int | None) -> None:
         spark.createDataFrame([(clock_ms,)], CLOCK_SCHEMA).write.mode("overwrite").parquet(
@@ -85,7 +88,7 @@ class StatefulBatches:
 
     def read_output(self, spark: SparkSession, output: str) -> DataFrame:
         """All rows emitted to ``output`` so far, with their ``batch_id``."""
-        return spark.read.parquet(self.output_dir(output))
+        return read_target(spark, self.output_target(output))
 
 
 def latest_per_key(emissions: DataFrame, keys: list[str], order: Column) -> DataFrame:
@@ -105,7 +108,7 @@ def run_batches(
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"processingTime": "10 seconds"}`` or ``{"availableNow": True}``).
     """
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(fn).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if trigger:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparktally.operators import csvload as C
 from sparktally.operators.jsonconv import member_line_to_json
+from sparktally.sinks.tables import write_table_batch
 from sparktally.sources.files import number_lines
 from sparktally.streaming.batches import run_batches
 
@@ -14,23 +15,16 @@ from sparktally.streaming.batches import run_batches
 DISCOVERY_INTERVAL = "10 seconds"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    # Each micro-batch replaces its own folder, so a replayed batch never
-    # appends its rows twice; readers see all batch folders as one table.
-    target = f"{path}/batch_id={batch_id}"
-    if fmt == "text":
-        df.write.mode("overwrite").text(target)
-    else:
-        df.write.mode("overwrite").parquet(target)
-
-
 def _numbered(batch: DataFrame) -> DataFrame:
     return batch if "line_no" in batch.columns else number_lines(batch)
 
 
-def append_member_activity(lines: DataFrame, target: str, quarantine: str, checkpoint: str, trigger=None):
+def append_member_activity(lines: DataFrame, target: str, quarantine: str, checkpoint: str, trigger=None, counts: str | None = None):
     """Append the typed rows of every new activity file to ``target`` and
-    its rejected lines to ``quarantine``.
+    its rejected lines to ``quarantine``, both folders or catalog tables.
+
+    With ``counts``, every micro-batch also appends a row there that says how
+    many lines it read, loaded, rejected and skipped (headers and empty lines).
 
     ``lines`` is a stream of text files or line tables (``watch_text_files``
     and ``watch_line_files`` of :mod:`sparktally.sources.files`). Lines are parsed exactly as in the
@@ -41,14 +35,18 @@ def append_member_activity(lines: DataFrame, target: str, quarantine: str, check
     def each(batch: DataFrame, batch_id: int) -> None:
         classified = C.classify_lines(_numbered(batch), C.MEMBER_ACTIVITY).persist()
         try:
-            _write_batch(classified.where(F.col("line_kind") == C.LOADED).select(*C.MEMBER_ACTIVITY.names),
-                         target, batch_id)
-            _write_batch(
+            write_table_batch(classified.where(F.col("line_kind") == C.LOADED).select(*C.MEMBER_ACTIVITY.names), target, batch_id)
+            write_table_batch(
                 classified.where(F.col("line_kind") == C.REJECTED).select(
                     "path", "line_no", "line", "reason", "bad_column"
                 ),
                 quarantine, batch_id,
             )
+            if counts:
+                of = lambda kind: F.count_if(F.col("line_kind") == kind)
+                write_table_batch(classified.agg(
+                    F.count(F.lit(1)).alias("lines_read"), of(C.LOADED).alias("loaded"), of(C.REJECTED).alias("rejected"),
+                    (F.count(F.lit(1)) - of(C.LOADED) - of(C.REJECTED)).alias("skipped")), counts, batch_id)
         finally:
             classified.unpersist()
 
@@ -62,9 +60,8 @@ def publish_member_messages(lines: DataFrame, topic: str, quarantine: str, check
     def each(batch: DataFrame, batch_id: int) -> None:
         conv = member_line_to_json(_numbered(batch)).persist()
         try:
-            _write_batch(conv.where(F.col("value").isNotNull()).select("value"), topic, batch_id, "text")
-            _write_batch(conv.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason"),
-                         quarantine, batch_id)
+            conv.where(F.col("value").isNotNull()).select("value").write.mode("overwrite").text(f"{topic}/batch_id={batch_id}")
+            write_table_batch(conv.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason"), quarantine, batch_id)
         finally:
             conv.unpersist()
 

@@ -46,17 +46,20 @@ def game_message_stream(
 ) -> DataFrame:
     """The topic, as message files arriving in ``folder``, without redeliveries.
 
-    Copies of a message share its ``msg_id``. Spark's de-duplication remembers
-    every id, however old, so that neither a late first delivery is lost nor a
-    late copy counted; keep its state in the RocksDB store.
+    Copies of a message share its ``msg_id``. The first delivery counts: the
+    copy that a batch brings first and, within a batch, the one published
+    first. Spark's state store remembers every message, however old, so that
+    neither a late first delivery is lost nor a late copy counted; keep it in
+    RocksDB.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return (
-        reader.parquet(folder)
-        .dropDuplicates(["msg_id"])
-    )
+    messages = reader.parquet(folder)
+    # Within a batch the clock stands still, so an id seen at one time only is new.
+    seen = messages.withColumn("seen", F.current_timestamp()).groupBy("msg_id").agg(
+        A.first_delivery(messages).alias("first"), F.min("seen").alias("since"), F.max("seen").alias("until"))
+    return seen.where("since = until").select("first.*")
 
 
 class BatchContext:
@@ -223,12 +226,11 @@ class TeamMilestones(Processor):
         T.StructField("total_score", T.LongType()),
     ])
 
-    def __init__(self, threshold=g.MILESTONE_THRESHOLD, window_minutes=None, bucket_minutes=5):
+    def __init__(self, threshold=g.MILESTONE_THRESHOLD, window_minutes=None):
         if threshold <= 0:
             raise ValueError("threshold must be positive")
         self.threshold = int(threshold)
         self.window_ms = int(window_minutes * MINUTE_MS) if window_minutes else None
-        self.bucket_ms = int(bucket_minutes * MINUTE_MS)
         self.name = "milestones_window" if window_minutes else "milestones"
 
     def process(self, ctx):
@@ -240,11 +242,7 @@ class TeamMilestones(Processor):
             acc = acc.withColumn("window_ms", F.lit(0).cast("bigint"))
         state = self.state(ctx)
         keys = ["team", "window_ms"]
-        bucket = F.floor(F.unix_millis("published_at") / self.bucket_ms)
-        run = running_sum(
-            acc.withColumn("__v", F.col("score").cast("bigint")), keys, bucket,
-            [F.col("published_at"), F.col("msg_id")], "__v", "__run",
-        )
+        run = running_sum(acc.withColumn("__v", F.col("score").cast("bigint")), keys, ["published_at", "msg_id"], "__v", "__run")
         run = run.join(state.withColumnRenamed("total_score", "__old"), keys, "left").withColumn(
             "total_score", F.coalesce("__old", F.lit(0)) + F.col("__run")
         )
@@ -394,12 +392,15 @@ class SessionMeans(Processor):
 
 class GameJob:
     """Run ``processors`` over the de-duplicated topic stream, one
-    ``foreachBatch`` for all of them, with state under ``state_dir``."""
+    ``foreachBatch`` for all of them, with state under ``state_dir``.
+
+    ``tables`` names a catalog table for each output that is to be appended to
+    one; the others are written under ``state_dir``.
+    """
 
-    def __init__(self, processors: list[Processor], state_dir: str, bucket_seconds: float = 1.0):
+    def __init__(self, processors: list[Processor], state_dir: str, tables: dict[str, str] | None = None):
         self.processors = processors
-        self.store = StatefulBatches(state_dir)
-        self.bucket_seconds = bucket_seconds
+        self.store = StatefulBatches(state_dir, tables)
 
     def foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -414,7 +415,7 @@ class GameJob:
             )
             top = accepted.agg(F.max("ts_ms")).first()[0]
             new_clock = max(v for v in (prev_clock, top) if v is not None) if (prev_clock, top) != (None, None) else None
-            annotated = A.with_arrival_watermark(accepted, self.bucket_seconds)
+            annotated = A.with_arrival_watermark(accepted)
             if prev_clock is not None:
                 annotated = annotated.withColumn(
                     "watermark_ms", F.greatest(F.col("watermark_ms"), F.lit(prev_clock).cast("bigint"))

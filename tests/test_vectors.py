@@ -144,7 +144,7 @@ def test_sessions_across_chunks_match_one_chunk(spark):
 
 def _crossings(spark, rows, threshold, keys=("team",)):
     ev = spark.createDataFrame(rows, "team string, window_ms long, ts_ms long, score int")
-    out = g.threshold_crossings(ev, threshold, keys, [F.col("ts_ms")], F.floor(F.col("ts_ms") / 2))
+    out = g.threshold_crossings(ev, threshold, keys, ["ts_ms"])
     return collect(out, *keys, "total_score")
 
 
