@@ -219,25 +219,25 @@ def run_convert_csv_to_json(spark: SparkSession, tables_dir: str, output: str) -
     write_json_objects(_activity(spark, tables_dir), output)
 
 
-def convert_csv_file(spark: SparkSession, glob: str, output: str | None = None) -> DataFrame:
-    """The records of CSV files with one header, as a table of text columns named by it.
+def convert_csv_file(spark: SparkSession, glob: str, output: str) -> DataFrame:
+    """Write the records of CSV files with one header as JSON, see :func:`write_json_objects`.
 
-    Quoted fields may hold commas, doubled quotes and line breaks. Missing
-    fields are null. With ``output``, the records are also written there as
-    JSON, see :func:`write_json_objects`.
+    Quoted fields may hold commas, doubled quotes and line breaks. Returns the
+    records as a table of text columns named by the header; missing fields are
+    null.
     """
-    records = read_csv_records(spark, glob)
-    if output:
-        write_json_objects(records, output)
-    fields = csv_records_to_json(records)
-    header = records.where("line_no = 1").select(split_csv_fields(F.col("line")).alias("names")).first()
-    return fields.where("reason IS NULL").select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(header["names"] if header else [])])
+    records = write_json_objects(read_csv_records(spark, glob), output)
+    header = records.select("names").first()
+    return records.where("reason IS NULL").select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(header["names"] if header else [])])
 
 
-def write_json_objects(lines: DataFrame, output: str) -> None:
+def write_json_objects(lines: DataFrame, output: str) -> DataFrame:
     """Write CSV records, named by their file's first, to ``output/lines`` (JSON
     lines), ``output/arrays`` (one pretty JSON array per file, in order) and
-    ``output/rejected`` (records with more fields than names)."""
+    ``output/rejected`` (records with more fields than names).
+
+    Returns the parsed records, see :func:`~sparktally.operators.jsonconv.csv_records_to_json`.
+    """
     work = new_work_dir(lines.sparkSession, "json-records")
     csv_records_to_json(lines).write.parquet(work)
     recs = lines.sparkSession.read.parquet(work)
@@ -245,3 +245,4 @@ def write_json_objects(lines: DataFrame, output: str) -> None:
     good.select("json").write.mode("overwrite").text(f"{output}/lines")
     write_json_arrays(good, f"{output}/arrays")
     write_table_overwrite(recs.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason"), f"{output}/rejected")
+    return recs

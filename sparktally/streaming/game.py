@@ -30,6 +30,7 @@ from sparktally.functions.timefmt import MINUTE_MS, format_ms, processing_time
 from sparktally.operators import arrival as A
 from sparktally.operators import game as g
 from sparktally.operators.scan import running_sum
+from sparktally.sinks.tables import read_target, write_table_batch
 from sparktally.sources.files import ANY_AGE
 from sparktally.streaming.batches import StatefulBatches, latest_per_key, run_batches
 
@@ -41,10 +42,16 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 
-def game_message_stream(
-    spark: SparkSession, folder: str, files_per_trigger: int | None = None
-) -> DataFrame:
-    """The topic, as message files arriving in ``folder``, without redeliveries.
+def topic_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Every delivery of the topic, as message files arriving in ``folder``."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", ANY_AGE)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
+
+
+def game_message_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The topic of :func:`topic_stream` without redeliveries.
 
     Copies of a message share its ``msg_id``. The first delivery counts: the
     copy that a batch brings first and, within a batch, the one published
@@ -52,10 +59,7 @@ def game_message_stream(
     neither a late first delivery is lost nor a late copy counted; keep it in
     RocksDB.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", ANY_AGE)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    messages = reader.parquet(folder)
+    messages = topic_stream(spark, folder, files_per_trigger)
     # Within a batch the clock stands still, so an id seen at one time only is new.
     seen = messages.withColumn("seen", F.current_timestamp()).groupBy("msg_id").agg(
         A.first_delivery(messages).alias("first"), F.min("seen").alias("since"), F.max("seen").alias("until"))
@@ -74,6 +78,12 @@ class BatchContext:
         self.new_clock = new_clock
         self.accepted = accepted  # with watermark_ms
         self.rejected = rejected
+        self.kept: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` cached until the batch ends, for rows that are written more than once."""
+        self.kept.append(df.persist())
+        return df
 
     def clock_lit(self, which: str):
         v = self.prev_clock if which == "prev" else self.new_clock
@@ -165,7 +175,7 @@ class TeamLeaderboard(Processor):
             .when(ctx.passed(end), F.lit("ON_TIME"))
             .otherwise(F.lit("EARLY"))
         )
-        merged = ctx.store.write_state(merged, self.name + "_work", ctx.batch_id)
+        merged = ctx.keep(merged)
         row = lambda total, when: F.struct(F.col(total).alias("total_score"), when.alias("timing"))
         on_time_first = ctx.crossed(end) & F.col("late_now") & F.col("on_time_total").isNotNull()
         rows = F.array_compact(F.array(
@@ -194,8 +204,10 @@ class TeamLeaderboard(Processor):
 
 
 class UserLeaderboard(Processor):
-    """All-time user totals; every batch emits the new total of each user it
-    touched. Nothing is dropped and the state never expires."""
+    """All-time user totals beside other reports of the same read of the topic;
+    every batch emits the new total of each user it touched. Nothing is dropped
+    and the state never expires. On its own, :func:`running_user_totals` does
+    the same without writing the totals of all users again."""
 
     name = "users"
     state_schema = T.StructType([T.StructField("user", T.StringType()), T.StructField("total_score", T.LongType())])
@@ -207,7 +219,7 @@ class UserLeaderboard(Processor):
             (F.coalesce("total_score", F.lit(0)) + F.coalesce("d_total", F.lit(0))).alias("total_score"),
             F.col("d_total").isNotNull().alias("touched"),
         )
-        merged = ctx.store.write_state(merged, self.name + "_work", ctx.batch_id)
+        merged = ctx.keep(merged)
         ctx.store.write_output(
             merged.where("touched").select("user", "total_score", processing_time().alias("processing_time")),
             "users", ctx.batch_id,
@@ -215,6 +227,23 @@ class UserLeaderboard(Processor):
         ctx.store.write_state(merged.select("user", "total_score"), self.name, ctx.batch_id)
 
 
+def running_user_totals(deliveries: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
+    """Keep every user's all-time total in Spark's state store and append the
+    totals that a micro-batch changes to ``target``, a folder or catalog table.
+
+    ``deliveries`` is the whole topic (:func:`topic_stream`). A redelivery is
+    ignored; a total does not depend on which copy of a message counts.
+    """
+    events = A.classify_messages(deliveries.dropDuplicates(["msg_id"])).where("reason IS NULL")
+    each = lambda batch, batch_id: write_table_batch(batch.withColumn("processing_time", processing_time()), target, batch_id)
+    return run_batches(g.sum_by_key(events, "user"), each, checkpoint, trigger)
+
+
+def current_user_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The newest total of every user from what :func:`running_user_totals` appended."""
+    return latest_per_key(read_target(spark, target), ["user"], F.col("batch_id")).drop("batch_id")
+
+
 class TeamMilestones(Processor):
     """Running team totals in arrival order, emitted when they pass a new
     multiple of ``threshold``. With ``window_minutes`` the totals restart in
@@ -307,7 +336,7 @@ class SpamFreeTeamScores(Processor):
             self.state(ctx).unionByName(uts)
             .groupBy("window_ms", "user", "team").agg(F.sum("total_score").alias("total_score"))
         )
-        merged = ctx.store.write_state(merged, self.name + "_work", ctx.batch_id)
+        merged = ctx.keep(merged)
         closed = ctx.passed(F.col("window_ms") + self.window_ms)
         self._emit(ctx.store, merged.where(closed), ctx.batch_id)
         ctx.store.write_state(merged.where(~closed), self.name, ctx.batch_id)
@@ -364,13 +393,13 @@ class SessionMeans(Processor):
                         F.lit(1).cast("bigint").alias("n"))
         )
         sess = g.merge_sessions(spans, self.gap_minutes)
-        sess = ctx.store.write_state(sess, self.name + "_work", ctx.batch_id)
+        sess = ctx.keep(sess)
         final = ctx.passed(F.col("session_last_ms") + 2 * self.gap_ms)
         done_before = ctx.store.read_state(ctx.spark, self.name + "_done", ctx.prev_batch, self.done_schema)
         done = done_before.unionByName(self._finished(sess.where(final))).groupBy("window_ms").agg(
             F.sum("sum_minutes").alias("sum_minutes"), F.sum("sessions").alias("sessions")
         )
-        done = ctx.store.write_state(done, self.name + "_done_work", ctx.batch_id)
+        done = ctx.keep(done)
         window_final = ctx.passed(F.col("window_ms") + self.window_ms + self.gap_ms)
         self._emit(ctx.store, done.where(window_final), ctx.batch_id)
         ctx.store.write_state(done.where(~window_final), self.name + "_done", ctx.batch_id)
@@ -425,7 +454,8 @@ class GameJob:
             for p in self.processors:
                 p.process(ctx)
             self.store.commit(spark, batch_id, new_clock)
-            annotated.unpersist()
+            for df in (*ctx.kept, annotated):
+                df.unpersist()
         finally:
             classified.unpersist()
 
