@@ -5,8 +5,9 @@ of an article carry long, punctuated text, menu entries short words without
 a stop. Text length and punctuation are averaged per tag path, smoothed in
 page order and fused into one score; nodes above the page's threshold mark
 where the content is. What surrounds them, in the same ``<article>`` or
-``<main>`` if there is one, is kept too unless it is mostly links, so short paragraphs
-and headings are not lost.
+``<main>`` if there is one, is kept too, so short paragraphs, headings and lists
+of sources are not lost. Blocks that are mostly links are taken for menus ahead
+of the content, and anywhere on pages without such an element.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ _STOPS = re.compile(r"[.,;:!?。，、！？]")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not markup.
 _RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-#: Elements that run on within a line of text; all others begin and end a block.
-_INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter q s samp small span strike strong sub sup time tt u var wbr br".split())
+#: Elements that run on within a line of text, shown or not; all others begin and end a block.
+_INLINE = frozenset("button canvas iframe noscript object script select style svg template textarea a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter q s samp small span strike strong sub sup time tt u var wbr br".split())
 #: Elements that never hold article text.
 _ASIDE = frozenset("nav footer aside form script style noscript template button select dialog menu svg head object canvas".split()) | _RAW
 #: Words in class, id or role that name such parts of a page.
@@ -202,10 +203,13 @@ def main_text(page: str | None) -> str:
     if loose and (not regions or 2 * sum(content[b] for b in loose) > sum(content.values())):
         shared = set.intersection(*[_surroundings(b, held) for b in loose])
     chosen = {e for b in content for e in b.elements}
+    begun = set(blocks[next(i for i, b in enumerate(blocks) if b in content):])
 
     def belongs(b: _Block) -> bool:
         if any(e[0] == "article" and e not in chosen for e in b.elements):
             return False  # a teaser
+        if main_of[b] in regions and b in begun:
+            return True
         near = main_of[b] in regions or shared is not None and shared.issubset(b.elements)
         return near and (2 * b.linked < len(b.text) or b.elements[-1:] and b.elements[-1][0] in _HEADINGS)
 

@@ -184,8 +184,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 
     found = F.pandas_udf(predict, "lang string, score double")(F.col(text_col))
     others = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*[F.col(f"`{c}`") for c in others], found.alias("found")).select(
-        *[F.col(f"`{c}`") for c in others], F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), found.alias("found")).select(
+        *[F.col(f"row.`{c}`") for c in others], F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
 def fold(id_col: Column, folds: int = 5) -> Column:

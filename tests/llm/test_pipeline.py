@@ -1,8 +1,11 @@
 """Stages of the corpus pipeline on odd rows. All texts are made up for the tests."""
 
+import os
+
 import pytest
 
 import corpus_pipeline
+from sparktally.llm import html_text, language_id
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -35,3 +38,30 @@ def test_stages_take_empty_tables(spark, stage):
     docs = _docs(spark, [])
     kept = getattr(corpus_pipeline, stage)(spark, docs, "")
     assert kept.columns == docs.columns and kept.count() == 0
+
+
+def test_columns_of_the_caller_stay(spark):
+    rows = [(i, f"shared line\nown line {i}", "en", None, 5, -1, "x", "y") for i in range(12)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", n_lines int, n_dropped string, found string")
+    kept = corpus_pipeline.line_dedup(spark, docs, "")
+    assert kept.schema["n_lines"].dataType == docs.schema["n_lines"].dataType
+    assert sorted(map(tuple, kept.collect())) == [(i, f"own line {i}", "en", None, len(f"own line {i}"), -1, "x", "y") for i in range(12)]
+    model = language_id.fit(docs, "doc_id", "text", "lang")
+    assert {(r.found, r.lang_pred) for r in language_id.identify(docs, model).collect()} == {("y", "en")}
+
+
+@pytest.mark.parametrize("stage", ["decontamination", "packing"])
+def test_later_stages_take_empty_tables(spark, tmp_path, stage):
+    if stage == "packing" and not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    spark.createDataFrame([(1, "one two three")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert getattr(corpus_pipeline, stage)(spark, _docs(spark, []), str(tmp_path)).count() == 0
+
+
+def test_pages_keep_their_sources_and_sentences():
+    prose = "<p>The heron stood in the water, waited for an hour, and then it left again.</p>" * 3
+    page = f"""<nav><ul><li><a href=/>Home</a></ul></nav><article><h1>Herons</h1>{prose}<p>Press <button>OK</button> now.</p><h2>Sources</h2>
+        <ul><li><a href=/a>A book of birds</a></li><li><a href=/b>Another book</a></li></ul></article><footer><a href=/c>Contact</a></footer>"""
+    assert html_text.main_text(page).split("\n")[-4:] == ["Press now.", "Sources", "A book of birds", "Another book"]
+    assert html_text.main_text(page).startswith("Herons\nThe heron")
+    assert html_text.main_text(None) == ""
