@@ -69,13 +69,14 @@ def game_message_stream(spark: SparkSession, folder: str, files_per_trigger: int
 class BatchContext:
     """What a processor gets for one micro-batch."""
 
-    def __init__(self, spark, store, batch_id, prev_batch, prev_clock, new_clock, accepted, rejected):
+    def __init__(self, spark, store, batch_id, prev_batch, prev_clock, new_clock, now_ms, accepted, rejected):
         self.spark = spark
         self.store: StatefulBatches = store
         self.batch_id = batch_id
         self.prev_batch = prev_batch
         self.prev_clock = prev_clock
         self.new_clock = new_clock
+        self.now_ms = now_ms  # when the batch's last message was published
         self.accepted = accepted  # with watermark_ms
         self.rejected = rejected
         self.kept: list[DataFrame] = []
@@ -135,15 +136,23 @@ class TeamLeaderboard(Processor):
     windows past their lateness. Where a window ends and receives late rows in
     the same batch, its ``ON_TIME`` total without them comes before the ``LATE``
     one. ``window_ms`` names the window where two share a local time.
+
+    ``early_minutes`` and ``late_minutes`` hold back early and late totals: they
+    come with the first batch that arrives so long after the first message not
+    yet reported (by ``published_at``). On-time totals never wait, nor do those
+    of windows that are closed for good.
     """
 
     name = "teams"
     state_schema = T.StructType([
         T.StructField("team", T.StringType()), T.StructField("window_ms", T.LongType()),
         T.StructField("total_score", T.LongType()), T.StructField("late", T.BooleanType()),
+        # The first message not yet reported, and whether any such message was late.
+        T.StructField("waiting_ms", T.LongType()), T.StructField("waiting_late", T.BooleanType()),
     ])
 
-    def __init__(self, window_minutes=g.HOURLY_WINDOW_MIN, lateness_minutes=A.ALLOWED_LATENESS_MIN):
+    def __init__(self, window_minutes=g.HOURLY_WINDOW_MIN, lateness_minutes=A.ALLOWED_LATENESS_MIN, early_minutes=0, late_minutes=0):
+        self.early_ms, self.late_ms = int(early_minutes * MINUTE_MS), int(late_minutes * MINUTE_MS)
         self.window_ms = int(window_minutes * MINUTE_MS)
         self.lateness_ms = int(lateness_minutes * MINUTE_MS)
 
@@ -154,6 +163,7 @@ class TeamLeaderboard(Processor):
             F.sum(F.col("score").cast("bigint")).alias("d_total"),
             F.sum(F.when(~A.behind("watermark_ms", F.col("window_end_ms")), F.col("score").cast("bigint"))).alias("d_on_time"),
             F.max(A.behind("watermark_ms", F.col("window_end_ms"))).alias("d_late"),
+            F.min(F.unix_millis("published_at")).alias("d_waiting_ms"),
         )
         merged = (
             self.state(ctx).join(delta, ["team", "window_ms"], "full_outer")
@@ -161,8 +171,9 @@ class TeamLeaderboard(Processor):
                 "team", "window_ms",
                 (F.coalesce("total_score", F.lit(0)) + F.coalesce("d_total", F.lit(0))).alias("total_score"),
                 (F.coalesce("late", F.lit(False)) | F.coalesce("d_late", F.lit(False))).alias("late"),
-                F.col("d_total").isNotNull().alias("touched"),
                 F.coalesce("d_late", F.lit(False)).alias("late_now"),
+                F.coalesce("waiting_ms", "d_waiting_ms").alias("waiting_ms"),
+                (F.coalesce("waiting_late", F.lit(False)) | F.coalesce("d_late", F.lit(False))).alias("waiting_late"),
                 F.when(
                     F.col("total_score").isNotNull() | F.col("d_on_time").isNotNull(),
                     F.coalesce("total_score", F.lit(0)) + F.coalesce("d_on_time", F.lit(0)),
@@ -171,27 +182,32 @@ class TeamLeaderboard(Processor):
         )
         end = F.col("window_ms") + self.window_ms
         timing = (
-            F.when(F.col("touched") & F.col("late_now"), F.lit("LATE"))
+            F.when(F.col("waiting_late"), F.lit("LATE"))
             .when(ctx.passed(end), F.lit("ON_TIME"))
             .otherwise(F.lit("EARLY"))
         )
-        merged = ctx.keep(merged)
+        delay = F.when(F.col("waiting_late"), self.late_ms).otherwise(self.early_ms)
+        due = F.coalesce(F.col("waiting_ms") + delay <= F.lit(ctx.now_ms).cast("bigint"), F.lit(False))
+        closed = ctx.passed(end + self.lateness_ms)
+        merged = ctx.keep(merged.withColumn("reported", due | ctx.crossed(end) | (closed & F.col("waiting_ms").isNotNull())))
         row = lambda total, when: F.struct(F.col(total).alias("total_score"), when.alias("timing"))
         on_time_first = ctx.crossed(end) & F.col("late_now") & F.col("on_time_total").isNotNull()
         rows = F.array_compact(F.array(
             F.when(on_time_first, row("on_time_total", F.lit("ON_TIME"))), row("total_score", timing),
         ))
-        emitted = merged.where(F.col("touched") | ctx.crossed(end)).select("team", "window_ms", F.inline(rows))
+        emitted = merged.where("reported").select("team", "window_ms", F.inline(rows))
         ctx.store.write_output(self._report(emitted, F.col("timing")), "teams", ctx.batch_id)
         ctx.store.write_state(
-            merged.where(~ctx.passed(end + self.lateness_ms)).select("team", "window_ms", "total_score", "late"),
+            merged.where(~closed).select(
+                "team", "window_ms", "total_score", "late", F.when(~F.col("reported"), F.col("waiting_ms")).alias("waiting_ms"),
+                (~F.col("reported") & F.col("waiting_late")).alias("waiting_late")),
             self.name, ctx.batch_id,
         )
 
     def drain(self, spark, store, batch_id, last_batch, clock):
         state = store.read_state(spark, self.name, last_batch, self.state_schema)
         end = F.col("window_ms") + self.window_ms
-        open_windows = state.where(F.coalesce(F.lit(clock).cast("bigint") < end, F.lit(True)))
+        open_windows = state.where(F.col("waiting_ms").isNotNull() | F.coalesce(F.lit(clock).cast("bigint") < end, F.lit(True)))
         timing = F.when(F.col("late"), F.lit("LATE")).otherwise(F.lit("ON_TIME"))
         store.write_output(self._report(open_windows, timing), "teams", batch_id)
 
@@ -442,7 +458,7 @@ class GameJob:
             rejected = classified.where(F.col("reason").isNotNull()).select(
                 "msg_id", "published_at", "payload", "attributes", "reason"
             )
-            top = accepted.agg(F.max("ts_ms")).first()[0]
+            top, now_ms = accepted.agg(F.max("ts_ms"), F.max(F.unix_millis("published_at"))).first()
             new_clock = max(v for v in (prev_clock, top) if v is not None) if (prev_clock, top) != (None, None) else None
             annotated = A.with_arrival_watermark(accepted)
             if prev_clock is not None:
@@ -450,7 +466,7 @@ class GameJob:
                     "watermark_ms", F.greatest(F.col("watermark_ms"), F.lit(prev_clock).cast("bigint"))
                 )
             annotated = annotated.persist()
-            ctx = BatchContext(spark, self.store, batch_id, prev_batch, prev_clock, new_clock, annotated, rejected)
+            ctx = BatchContext(spark, self.store, batch_id, prev_batch, prev_clock, new_clock, now_ms, annotated, rejected)
             for p in self.processors:
                 p.process(ctx)
             self.store.commit(spark, batch_id, new_clock)

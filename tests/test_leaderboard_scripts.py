@@ -84,3 +84,17 @@ def test_windows_that_share_a_local_time_stay_apart(spark, tmp_path):
     _run_batches(job, spark, [[("fern", 3, f"{clock_change}:00")], [("fern", 8, f"{clock_change + 60}:00")]])
     final = job.final(spark, "teams", ["team", "window_ms"]).collect()
     assert sorted(r.total_score for r in final) == [3, 8] and len({r.window_start for r in final}) == 1
+
+
+def test_early_and_late_totals_wait(spark, tmp_path):
+    """A batch every minute, with a message of a busy team in each; windows of 20 minutes."""
+    job = GameJob([TeamLeaderboard(20, 60, early_minutes=5, late_minutes=10)], str(tmp_path / "state"))
+    for minute in range(18):
+        late = [("oak", 1, "1:00")] if minute > 13 else []
+        rows = [("fern", 1, f"{minute}:00"), *late] if minute < 13 else [("marker", 0, f"{minute + 10}:00"), *late]
+        ms = [(i, BASE + dt.timedelta(minutes=minute), f"u,{team},{score},{_ms(t)}", {"timestamp_ms": str(_ms(t))}) for i, (team, score, t) in enumerate(rows)]
+        job.foreach_batch(spark.createDataFrame(ms, MESSAGE_SCHEMA), minute)
+    job.drain(spark)
+    rows = job.emissions(spark, "teams").where("team != 'marker'").collect()
+    assert sorted((r.team, r.batch_id, r.total_score, r.timing) for r in rows) == [
+        ("fern", 5, 6, "EARLY"), ("fern", 11, 12, "EARLY"), ("fern", 13, 13, "ON_TIME"), ("oak", 18, 4, "LATE")]
