@@ -28,9 +28,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share; ``n_chars`` follows the text."""
-    kept = drop_common_lines(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text"))
+    kept = drop_common_lines(docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), "doc_id", "text"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
-    return kept.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    return kept.select(*[(changed[c] if c in changed else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
