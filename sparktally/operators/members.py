@@ -36,6 +36,31 @@ def daily_summary(readings: DataFrame) -> DataFrame:
     )
 
 
+def unusual_readings(readings: DataFrame, k: float) -> DataFrame:
+    """Readings more than ``k`` sample standard deviations from the mean of their ``ID`` and ``Code``.
+
+    Means are taken over all readings, the unusual ones too. They are summed up
+    before they meet the readings again, so a member with very many readings is
+    never gathered in one task.
+    """
+    usable = readings.where(F.col("day").isNotNull()).select("ID", "Code", F.col("day").alias("Date"), F.col("number").alias("value"))
+    usual = usable.groupBy("ID", "Code").agg(
+        F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("stddev_value"), (F.min("value") < F.max("value")).alias("varies"))
+    # Rounding can give equal readings a tiny deviation.
+    far = F.abs(F.col("value") - F.col("mean_value")) > F.lit(float(k)) * F.col("stddev_value")
+    return usable.join(usual.where("varies"), ["ID", "Code"]).where(far).select("ID", "Code", "Date", "value", "mean_value", "stddev_value")
+
+
+def correlation(x: str, y: str) -> Column:
+    """Pearson correlation of two columns over the rows that have both; null if either never varies."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    x, y = F.when(both, F.col(x)), F.when(both, F.col(y))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    # Spark's corr fails where a side never varies.
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
 def age_on(day: Column, birth: Column) -> Column:
     """Full years between ``birth`` and ``day``, a birthday counted from its month and day."""
     in_year = lambda d: F.month(d) * 100 + F.dayofmonth(d)

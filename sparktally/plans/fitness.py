@@ -167,6 +167,29 @@ def run_daily_measurements(spark: SparkSession, tables_dir: str, target: str, qu
     write_table_overwrite(readings.where(F.col("day").isNull()).select(*C.CODED_VALUES.names), quarantine)
 
 
+def unusual_measurements(spark: SparkSession, tables_dir: str, k: float = 3) -> DataFrame:
+    """Alerts: readings more than ``k`` standard deviations from what is usual for that member and measure:
+    ``ID, Code, Date, value, mean_value, stddev_value``."""
+    return M.unusual_readings(M.with_readings(load_coded_values(spark, tables_dir)), k)
+
+
+def measurement_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each measure goes along with sleep, calories and exercise on the same day:
+    ``Code, days, sleep_correlation, calories_correlation, exercise_correlation``.
+
+    Measures name a member by ``M`` and the member's number. Days without
+    either side are left out.
+    """
+    # The mean of equal readings is that reading, without rounding.
+    mean = F.when(F.col("min_value") == F.col("max_value"), F.col("min_value")).otherwise(F.col("mean_value"))
+    measured = daily_measurements(spark, tables_dir).select("ID", "Code", "Date", mean.alias("measure"))
+    activity = {"sleep": "Hours_Sleep", "calories": "Calories_Consumed", "exercise": "Exercise_Calories_Burned"}
+    days = member_activity_daily(spark, tables_dir).select(
+        F.concat(F.lit("M"), F.col("Member_ID").cast("string")).alias("ID"), "Date", *[F.col(c).cast("double").alias(name) for name, c in activity.items()])
+    return measured.join(days, ["ID", "Date"]).groupBy("Code").agg(
+        F.count(F.lit(1)).alias("days"), *[M.correlation("measure", name).alias(f"{name}_correlation") for name in activity])
+
+
 def member_guideline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every member ate and slept each day beside the guides for their age and gender.
 

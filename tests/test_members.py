@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import os
 import re
+import statistics
 from collections import defaultdict
 
 import pytest
@@ -40,6 +41,45 @@ def test_daily_measurements(spark, request, dataset, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == unusable > 0
 
 
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_measurement_correlations(spark, request, dataset):
+    tables = request.getfixturevalue(dataset)
+    active = {(f"M{r.Member_ID}", r.Date): (r.Hours_Sleep, r.Calories_Consumed, r.Exercise_Calories_Burned)
+              for r in fitness.member_activity_daily(spark, tables).collect()}
+    pairs = defaultdict(list)
+    for r in fitness.daily_measurements(spark, tables).collect():
+        if (r.ID, r.Date) in active:
+            pairs[r.Code].append((r.mean_value, *active[r.ID, r.Date]))
+
+    def pearson(rows, i):
+        x, y = zip(*[(r[0], r[i]) for r in rows if r[i] is not None] or [(0, 0)], strict=True)
+        return statistics.correlation(x, y) if len(set(x)) > 1 and len(set(y)) > 1 else None
+
+    got = {r.Code: tuple(r)[1:] for r in fitness.measurement_correlations(spark, tables).collect()}
+    assert got.keys() == pairs.keys() and got
+    for code, (days, *found) in got.items():
+        assert days == len(pairs[code])
+        for i, r in enumerate(found, 1):
+            want = pearson(pairs[code], i)
+            assert r == want or r == pytest.approx(want, abs=1e-9)
+
+
+def test_measures_that_never_vary_have_no_correlation_and_no_alert(spark, tmp_path):
+    # Members and readings are made up for the test.
+    row = "{},Ann,Lee,F,1980-1-5,160,60,{},2000,{},2021-01-{:02}"
+    active = [("a.csv", i, row.format(1, 5 + i, "" if i == 2 else i, i), dt.datetime(2021, 2, 1)) for i in range(1, 5)]
+    readings = [("HR", "0.1", 1), ("HR", "0.1", 1), ("HR", "0.1", 1), ("HR", "0.1", 2), ("HR", "0.1", 3), ("BP", "1", 1), ("BP", "2", 2), ("BP", "4", 3), ("UP", "7", 1)]
+    readings += [("FAR", "5", 9)] * 20 + [("FAR", "90", 9)] * 2
+    coded = [("c.csv", i, f"M1,{code},{value},2021-01-{day:02}") for i, (code, value, day) in enumerate(readings)]
+    spark.createDataFrame(active, "path string, line_no long, line string, arrived_at timestamp").write.parquet(str(tmp_path / "activity_lines.parquet"))
+    spark.createDataFrame(coded, "path string, line_no long, line string").write.parquet(str(tmp_path / "coded_lines.parquet"))
+    got = {r.Code: tuple(r)[1:] for r in fitness.measurement_correlations(spark, str(tmp_path)).collect()}
+    assert got["HR"] == (3, None, None, None) and got["UP"] == (1, None, None, None)
+    assert got["BP"] == (3, pytest.approx(0.981980506), None, pytest.approx(1))
+    alerts = fitness.unusual_measurements(spark, str(tmp_path)).collect()
+    assert [(r.Code, r.value) for r in alerts] == [("FAR", 90.0)] * 2
+
+
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
 def test_member_guideline_comparison(spark, request, dataset):
     tables = request.getfixturevalue(dataset)
