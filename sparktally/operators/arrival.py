@@ -102,3 +102,34 @@ def with_window_end(df: DataFrame, minutes: float) -> DataFrame:
 def behind(watermark: str, limit) -> F.Column:
     """True when the watermark is at or past ``limit`` (never for no watermark)."""
     return F.coalesce(F.col(watermark) >= limit, F.lit(False))
+
+
+_FATES = ("bad_payload", "bad_time", "on_time", "late", "dropped")
+
+
+def _hour() -> Column:
+    return ms_to_timestamp(window_start_ms(F.unix_millis("published_at"), 60 * MINUTE_MS)).alias("hour")
+
+
+def hourly_deliveries(messages: DataFrame) -> DataFrame:
+    """Messages of each UTC hour, copies included: ``hour, received``."""
+    return messages.groupBy(_hour()).agg(F.count(F.lit(1)).alias("received"))
+
+
+def hourly_fates(accepted: DataFrame, rejected: DataFrame, window_minutes: float, lateness_minutes: float) -> DataFrame:
+    """What became of the distinct messages of each UTC hour: ``hour`` and a count per fate.
+
+    ``accepted`` has the arrival watermark, ``rejected`` the reason.
+    """
+    end = F.col("window_end_ms")
+    fate = F.when(behind("watermark_ms", end + int(lateness_minutes * MINUTE_MS)), "dropped").when(behind("watermark_ms", end), "late").otherwise("on_time")
+    bad = F.when(F.col("reason") == "bad_timestamp_attribute", "bad_time").otherwise("bad_payload")
+    judged = rejected.select(_hour(), bad.alias("fate")).unionByName(with_window_end(accepted, window_minutes).select(_hour(), fate.alias("fate")))
+    return judged.groupBy("hour").agg(*[F.count_if(F.col("fate") == f).alias(f) for f in _FATES])
+
+
+def intake_counts(deliveries: DataFrame, fates: DataFrame) -> DataFrame:
+    """Deliveries and fates of each hour in one row; deliveries without a fate of their own are redeliveries."""
+    known = deliveries.join(fates, "hour", "left").na.fill(0)
+    first = sum((F.col(f) for f in _FATES[1:]), F.col(_FATES[0]))
+    return known.select("hour", "received", (F.col("received") - first).alias("redelivered"), *_FATES)

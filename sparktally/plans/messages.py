@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.functions.timefmt import MINUTE_MS, format_ms, ms_to_timestamp, processing_time, window_start_ms
+from sparktally.functions.timefmt import MINUTE_MS, format_ms, ms_to_timestamp, processing_time
 from sparktally.operators import arrival as A
 from sparktally.operators import game as g
 from sparktally.sources.tables import read_table
@@ -46,17 +46,9 @@ def message_intake_counts(
 
     Only first deliveries are judged, by the rules of the team leaderboard.
     """
-    hour = ms_to_timestamp(window_start_ms(F.unix_millis("published_at"), 60 * MINUTE_MS)).alias("hour")
-    first = A.classify_messages(A.distinct_messages(_messages(spark, tables_dir)))
-    bad = first.where("reason IS NOT NULL").select(hour, F.when(F.col("reason") == "bad_timestamp_attribute", "bad_time").otherwise("bad_payload").alias("fate"))
-    end = F.col("window_end_ms")
-    fate = F.when(A.behind("watermark_ms", end + int(lateness_minutes * MINUTE_MS)), "dropped").when(A.behind("watermark_ms", end), "late").otherwise("on_time")
-    judged = bad.unionByName(_watermarked(spark, tables_dir, window_minutes).select(hour, fate.alias("fate")))
-    fates = ("bad_payload", "bad_time", "on_time", "late", "dropped")
-    by_hour = judged.groupBy("hour").agg(F.count(F.lit(1)).alias("judged"), *[F.count_if(F.col("fate") == f).alias(f) for f in fates])
-    received = _messages(spark, tables_dir).groupBy(hour).agg(F.count(F.lit(1)).alias("received"))
-    known = received.join(by_hour, "hour", "left").na.fill(0)
-    return known.select("hour", "received", (F.col("received") - F.col("judged")).alias("redelivered"), *fates)
+    messages = _messages(spark, tables_dir)
+    watermarked = A.with_arrival_watermark(A.accepted_messages(messages))
+    return A.intake_counts(A.hourly_deliveries(messages), A.hourly_fates(watermarked, A.rejected_messages(messages), window_minutes, lateness_minutes))
 
 
 def hourly_team_scores_from_messages(

@@ -7,6 +7,10 @@ one ``foreachBatch``, so one read of the topic feeds several outputs:
 * :class:`IngestEvents` - typed events and quarantined messages;
 * :class:`TeamLeaderboard` - hourly team totals with early, on-time and late
   emissions, accepting data up to the allowed lateness;
+* :class:`TimedTeamUpdates` - the same totals, emitted at exact delays of the
+  topic's own clock;
+* :class:`IntakeCounts` - how many messages of each hour were accepted, late,
+  dropped or invalid;
 * :class:`UserLeaderboard` - all-time user totals, never dropping data;
 * :class:`TeamMilestones` - running team totals passing a threshold,
   optionally restarting in every window;
@@ -26,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparktally.functions.timefmt import MINUTE_MS, format_ms, processing_time
+from sparktally.functions.timefmt import MINUTE_MS, format_ms, processing_time, window_start_ms
 from sparktally.operators import arrival as A
 from sparktally.operators import game as g
 from sparktally.operators.scan import running_sum
@@ -219,6 +223,139 @@ class TeamLeaderboard(Processor):
         )
 
 
+class TimedTeamUpdates(Processor):
+    """Team totals per window as :class:`TeamLeaderboard` keeps them, emitted at
+    exact times of the topic's clock (``published_at``), however it is cut into batches.
+
+    ``EARLY`` comes ``early_minutes`` after the first message not yet reported,
+    while the watermark is before the window's end. ``ON_TIME`` comes once,
+    when the watermark reaches that end. ``LATE`` comes ``late_minutes`` after
+    the first unreported message behind it, or at once when the window closes
+    for good. An update due at some time comes before the messages of that time.
+
+    Scores are summed up per millisecond first, so what one team and window
+    bring to a task grows with the time they span, not with their messages.
+    """
+
+    name = "team_updates"
+    state_schema = T.StructType([
+        T.StructField("team", T.StringType()), T.StructField("window_ms", T.LongType()), T.StructField("total_score", T.LongType()),
+        # The first message not yet reported, and the clock after the batch.
+        T.StructField("waiting_ms", T.LongType()), T.StructField("now_ms", T.LongType()),
+    ])
+    # What happens to a window, in its order within one millisecond.
+    _ON_TIME_SCORE, _END, _LATE_SCORE, _CLOSE, _NOW = range(5)
+
+    def __init__(self, window_minutes=g.HOURLY_WINDOW_MIN, lateness_minutes=A.ALLOWED_LATENESS_MIN, early_minutes=5, late_minutes=10):
+        self.window_ms, self.lateness_ms = int(window_minutes * MINUTE_MS), int(lateness_minutes * MINUTE_MS)
+        self.early_ms, self.late_ms = int(early_minutes * MINUTE_MS), int(late_minutes * MINUTE_MS)
+
+    def process(self, ctx):
+        acc = A.with_window_end(ctx.accepted, self.window_ms / MINUTE_MS)
+        kept = acc.where(~A.behind("watermark_ms", F.col("window_end_ms") + self.lateness_ms))
+        kind = F.when(A.behind("watermark_ms", F.col("window_end_ms")), self._LATE_SCORE).otherwise(self._ON_TIME_SCORE)
+        scores = (
+            kept.groupBy("team", "window_ms", F.unix_millis("published_at").alias("at"), kind.alias("kind")).agg(F.sum(F.col("score").cast("bigint")).alias("score"))
+            .groupBy("team", "window_ms").agg(F.collect_list(F.struct("at", "kind", "score")).alias("scores"))
+        )
+        state = self.state(ctx).drop("now_ms")
+        windows = kept.select("window_ms").union(state.select("window_ms")).distinct()
+        end = F.col("window_ms") + self.window_ms
+        event = lambda at, kind: F.struct(at.alias("at"), F.lit(kind).alias("kind"), F.lit(0).cast("bigint").alias("score"))
+        timeline = F.array_sort(F.filter(F.concat(
+            F.coalesce("scores", F.array()),
+            F.array(event(F.col("ended_at"), self._END), event(F.col("closed_at"), self._CLOSE), event(F.lit(ctx.now_ms).cast("bigint"), self._NOW)),
+        ), lambda e: e["at"].isNotNull()))
+        told = (
+            state.join(scores, ["team", "window_ms"], "full_outer").join(self._passed_at(ctx, windows), "window_ms")
+            .select("team", "window_ms", F.aggregate(timeline, self._start(ctx.clock_lit("prev") >= end), self._step).alias("after"))
+        )
+        told = ctx.keep(told)
+        ctx.store.write_output(self._report(told.select("team", "window_ms", F.inline("after.updates"))), self.name, ctx.batch_id)
+        ctx.store.write_state(
+            told.where(~ctx.passed(end + self.lateness_ms)).select(
+                "team", "window_ms", "after.total_score", "after.waiting_ms", F.lit(ctx.now_ms).cast("bigint").alias("now_ms")),
+            self.name, ctx.batch_id,
+        )
+
+    def _passed_at(self, ctx, windows: DataFrame) -> DataFrame:
+        """``windows`` with the times at which the watermark reached their end and closed them, if in this batch."""
+        def reaches_next(shift):
+            start = lambda c: window_start_ms(F.col(c) - shift, self.window_ms)
+            return F.coalesce(start("ts_ms") > start("watermark_ms"), F.lit(True))
+
+        # A row for each message that takes the watermark past such a time: as few as windows.
+        steps = ctx.accepted.where(reaches_next(0) | reaches_next(self.lateness_ms)).agg(
+            F.collect_list(F.struct(F.unix_millis("published_at").alias("at"), F.col("ts_ms").alias("reached"))).alias("steps"))
+        end = F.col("window_ms") + self.window_ms
+        first = lambda limit: F.when(ctx.crossed(limit), F.array_min(F.filter("steps", lambda s: s["reached"] >= limit)["at"]))
+        return windows.join(F.broadcast(steps)).select("window_ms", first(end).alias("ended_at"), first(end + self.lateness_ms).alias("closed_at"))
+
+    @staticmethod
+    def _start(late: Column) -> Column:
+        return F.struct(
+            F.col("total_score"), F.col("waiting_ms"), F.coalesce(late, F.lit(False)).alias("late"),
+            F.array().cast("array<struct<total_score:bigint,at:bigint,timing:string>>").alias("updates"))
+
+    def _step(self, so_far: Column, event: Column) -> Column:
+        """What is known of a window after one more event of its timeline."""
+        total, waiting, late = so_far["total_score"], so_far["waiting_ms"], so_far["late"]
+        is_end, is_close = event["kind"] == self._END, event["kind"] == self._CLOSE
+        is_score = event["kind"].isin(self._ON_TIME_SCORE, self._LATE_SCORE)
+        due = waiting + F.when(late, self.late_ms).otherwise(self.early_ms)
+        fires = F.coalesce(due <= event["at"], F.lit(False))
+        waiting = F.when(~fires, waiting)
+        update = lambda at, timing: F.struct(total.alias("total_score"), at.alias("at"), timing.alias("timing"))
+        updates = F.array_compact(F.array(
+            F.when(fires, update(due, F.when(late, F.lit("LATE")).otherwise(F.lit("EARLY")))),
+            F.when(is_end & total.isNotNull(), update(event["at"], F.lit("ON_TIME")))
+            .when(is_close & waiting.isNotNull(), update(event["at"], F.lit("LATE"))),
+        ))
+        return F.struct(
+            F.when(is_score, F.coalesce(total, F.lit(0)) + event["score"]).otherwise(total).alias("total_score"),
+            F.when(is_score, F.coalesce(waiting, event["at"])).when(~is_end & ~is_close, waiting).alias("waiting_ms"),
+            (late | is_end).alias("late"),
+            F.concat(so_far["updates"], updates).alias("updates"))
+
+    def drain(self, spark, store, batch_id, last_batch, clock):
+        state = store.read_state(spark, self.name, last_batch, self.state_schema)
+        ended = F.coalesce(F.lit(clock).cast("bigint") >= F.col("window_ms") + self.window_ms, F.lit(False))
+        rest = state.where(~ended | F.col("waiting_ms").isNotNull())
+        timing = F.when(ended, F.lit("LATE")).otherwise(F.lit("ON_TIME"))
+        store.write_output(self._report(rest.select("team", "window_ms", "total_score", F.col("now_ms").alias("at"), timing.alias("timing"))), self.name, batch_id)
+
+    @staticmethod
+    def _report(updates: DataFrame) -> DataFrame:
+        return updates.select(
+            "team", "total_score", format_ms(F.col("window_ms")).alias("window_start"), format_ms(F.col("at")).alias("processing_time"), "timing", "window_ms")
+
+
+class IntakeCounts(Processor):
+    """What became of the first deliveries of each hour, by the rules of
+    :class:`TeamLeaderboard`. A batch appends the counts of its own messages;
+    :func:`current_intake` adds them up beside :func:`count_deliveries`."""
+
+    name = "intake"
+
+    def __init__(self, window_minutes=g.HOURLY_WINDOW_MIN, lateness_minutes=A.ALLOWED_LATENESS_MIN):
+        self.window_minutes, self.lateness_minutes = window_minutes, lateness_minutes
+
+    def process(self, ctx):
+        ctx.store.write_output(A.hourly_fates(ctx.accepted, ctx.rejected, self.window_minutes, self.lateness_minutes), self.name, ctx.batch_id)
+
+
+def count_deliveries(deliveries: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
+    """Append how many messages of each hour a micro-batch of the topic brought, copies included, to ``target``."""
+    each = lambda batch, batch_id: write_table_batch(A.hourly_deliveries(batch), target, batch_id)
+    return run_batches(deliveries, each, checkpoint, trigger)
+
+
+def current_intake(deliveries: DataFrame, fates: DataFrame) -> DataFrame:
+    """The counts so far of :func:`count_deliveries` and :class:`IntakeCounts`, a row per hour."""
+    total = lambda rows: rows.groupBy("hour").agg(*[F.sum(c).alias(c) for c in rows.columns if c not in ("hour", "batch_id")])
+    return A.intake_counts(total(deliveries), total(fates))
+
+
 class UserLeaderboard(Processor):
     """All-time user totals beside other reports of the same read of the topic;
     every batch emits the new total of each user it touched. Nothing is dropped
@@ -458,7 +595,7 @@ class GameJob:
             rejected = classified.where(F.col("reason").isNotNull()).select(
                 "msg_id", "published_at", "payload", "attributes", "reason"
             )
-            top, now_ms = accepted.agg(F.max("ts_ms"), F.max(F.unix_millis("published_at"))).first()
+            top, now_ms = classified.agg(F.max(F.when(F.col("reason").isNull(), F.col("ts_ms"))), F.max(F.unix_millis("published_at"))).first()
             new_clock = max(v for v in (prev_clock, top) if v is not None) if (prev_clock, top) != (None, None) else None
             annotated = A.with_arrival_watermark(accepted)
             if prev_clock is not None:
